@@ -40,3 +40,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's checkpoint root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(f"{root}/ledgerline/rdd-checkpoints")
+    return spark.sparkContext.getCheckpointDir()

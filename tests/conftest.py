@@ -22,8 +22,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerline-tests-"))
+    if not session.sparkContext.getCheckpointDir():
+        own = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="ledgerline-tests-")
+        session.conf.set("spark.checkpoint.dir", own)
+        session.sparkContext.setCheckpointDir(own)
     yield session
     session.stop()
 
