@@ -16,6 +16,7 @@ TABLES = [
     "line_records",
     "keyword_records",
     "vote_records",
+    "documents",
 ]
 
 
