@@ -431,3 +431,36 @@ def fan_out(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
 def feed_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fan the feed dump out into a fresh folder; one row per target with rows written."""
     return fan_out(spark, tables_dir, run_folder(spark, "feed_fanout"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB SQL over views named feed_records and schema_registry, for the jobs
+# that need no payload decoding.
+
+PRIMITIVE_PAYLOADS_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_records),
+t AS (
+  SELECT topic, "partition", "offset", key,
+         CASE WHEN topic <> 'endpoint-stats-raw' THEN try(decode(key)) END AS key_text FROM recs
+)
+SELECT topic, "partition", "offset", key_text,
+       CASE WHEN topic = 'endpoint-stats-raw' THEN
+              CASE WHEN octet_length(key) = 8 THEN ('0x' || hex(key))::UBIGINT::BIGINT END
+            WHEN regexp_full_match(key_text, '-?[0-9]+') THEN try_cast(key_text AS BIGINT) END AS key_long
+FROM t
+"""
+
+SCHEMA_USAGE_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM feed_records),
+f AS (
+  SELECT topic, "timestamp", ('0x' || substr(hex(value), 3, 8))::UBIGINT AS u FROM recs
+  WHERE topic IN ('spans', 'endpoint-stats', 'endpoint-alerts') AND octet_length(value) >= 5
+    AND substr(hex(value), 1, 2) = '00'
+), g AS (
+  SELECT topic, (CASE WHEN u >= 2147483648 THEN u::BIGINT - 4294967296 ELSE u::BIGINT END)::INTEGER AS schema_id,
+         count(*)::BIGINT AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+  FROM f GROUP BY ALL
+)
+SELECT g.topic, g.schema_id, r.subject, r.version, g.records, g.first_seen, g.last_seen
+FROM g LEFT JOIN schema_registry r ON r.id = g.schema_id
+"""
