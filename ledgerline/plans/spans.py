@@ -14,6 +14,9 @@ with its baseline as a few thousand rows, not millions.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ EXPORT_COLUMNS = (
     "error_occurred",
     "span_created_at",
 )
+# Rows of an export's output table; outcome is the folder partition.
+EXPORT_SCHEMA = "span_id bigint, key binary, value binary, reason string, outcome string"
 BANDS = ("zscore0To1", "zscore1To2", "zscore2To3", "zscoreAbove3")
 HOUR = 3600
 
@@ -123,7 +128,7 @@ def export_spans(spark: SparkSession, tables_dir: str, output: str, num_partitio
 
 def published(spark: SparkSession, output: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{output}/records_by_outcome")
+        spark.read.schema(EXPORT_SCHEMA).parquet(f"{output}/records_by_outcome")
         .where(F.col("outcome") == "published")
         .select("span_id", "key", "value")
     )
@@ -131,7 +136,7 @@ def published(spark: SparkSession, output: str) -> DataFrame:
 
 def rejected(spark: SparkSession, output: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{output}/records_by_outcome")
+        spark.read.schema(EXPORT_SCHEMA).parquet(f"{output}/records_by_outcome")
         .where(F.col("outcome") == "rejected")
         .select("span_id", "reason")
     )
@@ -139,7 +144,7 @@ def rejected(spark: SparkSession, output: str) -> DataFrame:
 
 def audit(spark: SparkSession, output: str) -> DataFrame:
     """Rows read, published and rejected by one export (from what it wrote)."""
-    df = spark.read.parquet(f"{output}/records_by_outcome")
+    df = spark.read.schema(EXPORT_SCHEMA).parquet(f"{output}/records_by_outcome")
     return df.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("outcome") == "published").alias("rows_published"),
@@ -158,6 +163,80 @@ def publish_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/audit")
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def high_water_mark(spark: SparkSession, state_dir: str) -> int | None:
+    """Greatest span_id exported by the committed runs kept under ``state_dir``."""
+    marks = _read_or_none(spark, f"{state_dir}/marks")
+    if marks is None:
+        return None
+    return marks.agg(F.max("high_water")).first()[0]
+
+
+def export_increment(spark: SparkSession, tables_dir: str, state_dir: str, num_partitions: int = 8) -> DataFrame:
+    """One incremental export run: rows with span_id above the last committed mark.
+
+    The run writes its records to its own folder ``runs/run=<id>``
+    (partitioned by outcome), then
+    commits by writing one mark row (the run id, the new greatest span_id
+    and the run's audit counts) under ``marks``.  Readers take only runs
+    that have a mark, so a run that fails before committing publishes
+    nothing, and the next run exports the same rows again.  Returns the
+    rows this run published.
+    """
+    run_id = uuid.uuid4().hex
+    mark = high_water_mark(spark, state_dir)
+    source = read_parquet_ranges(spark, table_path(tables_dir, SPAN_TABLE), "span_id", num_partitions)
+    if mark is not None:
+        source = source.where(F.col("span_id") > F.lit(mark))
+    out = f"{state_dir}/runs/run={run_id}"
+    write_table(export_outcomes(spark, source, tables_dir), out, partition_by=["outcome"])
+    written = spark.read.schema(EXPORT_SCHEMA).parquet(out)
+    stats = written.agg(
+        F.max("span_id").alias("top"),
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("outcome") == "published").alias("rows_published"),
+        F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"),
+    ).first()
+    top = stats.top if stats.top is not None else mark
+    commit = spark.createDataFrame(
+        [(run_id, top, stats.rows_read, stats.rows_published, stats.rows_rejected)],
+        "run string, high_water bigint, rows_read bigint, rows_published bigint, rows_rejected bigint",
+    )
+    commit.write.mode("errorifexists").parquet(f"{state_dir}/marks/run={run_id}")
+    return written.where(F.col("outcome") == "published").select("span_id", "key", "value")
+
+
+def committed_exports(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every record published by the committed runs under ``state_dir``."""
+    runs = spark.read.schema(EXPORT_SCHEMA + ", run string").parquet(f"{state_dir}/runs")
+    marks = spark.read.parquet(f"{state_dir}/marks").select("run")
+    return (
+        runs.join(F.broadcast(marks), "run", "left_semi")
+        .where(F.col("outcome") == "published")
+        .select("span_id", "key", "value")
+    )
+
+
+def span_export_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two incremental runs over a fresh state folder; returns all committed records.
+
+    The first run exports the whole table, the second finds nothing above
+    the stored mark and exports nothing.
+    """
+    state = run_folder(spark, "span_export_incremental")
+    export_increment(spark, tables_dir, state)
+    export_increment(spark, tables_dir, state)
+    return committed_exports(spark, state)
+
+
 # ------------------------------------------------------------------ baselines
 
 

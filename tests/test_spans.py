@@ -25,3 +25,56 @@ def test_span_jobs_match_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
 def test_span_jobs_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql, places=6) > 0
+
+
+def _table_prefix(spark, src, dst, upto):
+    spark.read.parquet(f"{src}/span_facts.parquet").where(f"span_id <= {upto}").write.parquet(
+        f"{dst}/span_facts.parquet"
+    )
+    spark.read.parquet(f"{src}/schema_registry.parquet").write.parquet(f"{dst}/schema_registry.parquet")
+
+
+def test_incremental_runs_cover_the_table_once(spark, sf001, scratch):
+    from ledgerline.functions.avro import decode_framed
+    from ledgerline.sources.registry import load_registry
+
+    ids = [r.span_id for r in spark.read.parquet(f"{sf001}/span_facts.parquet").select("span_id").collect()]
+    ids.sort()
+    cuts = [ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1]]
+    state = f"{scratch}/state"
+    for i, cut in enumerate(cuts):
+        _table_prefix(spark, sf001, f"{scratch}/t{i}", cut)
+        S.export_increment(spark, f"{scratch}/t{i}", state)
+        if i == 0:
+            # a run that wrote records but never committed its mark is ignored
+            S.export_outcomes(spark, spark.read.parquet(f"{scratch}/t0/span_facts.parquet"), f"{scratch}/t0").write.partitionBy(
+                "outcome"
+            ).parquet(f"{state}/runs/run=crashed")
+    S.export_increment(spark, f"{scratch}/t2", state)
+    got = S.committed_exports(spark, state)
+    full = S.span_export(spark, sf001)
+    assert got.count() == got.select("span_id").distinct().count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+    marks = spark.read.parquet(f"{state}/marks").collect()
+    assert sum(m.rows_read for m in marks) == len(ids)
+
+
+def test_exported_bytes_decode_to_coerced_rows(spark, sf001):
+    from ledgerline.functions.avro import decode_framed
+    from ledgerline.sources.registry import load_registry
+
+    reg = load_registry(spark, f"{sf001}/schema_registry.parquet")
+    got = {}
+    for r in S.span_export(spark, sf001).collect():
+        assert r.key is None
+        sid, rec = decode_framed(bytes(r.value), reg.writers())
+        assert reg.entries[sid].subject == "spans-value"
+        got[r.span_id] = tuple(rec.values())
+    con = __import__("tests.oracle", fromlist=["duck"]).duck(sf001)
+    want = con.execute(
+        """SELECT span_id, coalesce(endpoint_id, 0), coalesce(application_id, 0), coalesce(host_id, 0),
+                  coalesce(domain_id, 0), method, coalesce(duration, 0), coalesce(status_code, 0),
+                  coalesce(error_occurred = 1, false), epoch_us(span_created_at) // 1000
+           FROM span_facts WHERE span_created_at IS NOT NULL"""
+    ).fetchall()
+    assert got == {w[0]: tuple(w[1:]) for w in want}
