@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.avro import AvroRecord, DecodeError, decode_body, decode_framed, encode_body, to_json
@@ -139,3 +139,20 @@ def encoded(record: Column, schema: AvroRecord, schema_id: int | None = None) ->
         return pa.array(out, type=pa.binary())
 
     return F.arrow_udf(run, "binary")(record)
+
+
+def with_encoded(
+    df: DataFrame, names: list[str], schema: AvroRecord, out: str, schema_id: int | None = None
+) -> DataFrame:
+    """Add column ``out``: the named columns encoded as Avro bodies under ``schema``.
+
+    Integer, boolean and text schemas are encoded by built-in expressions
+    (JVM-side, code-generated); others by the Python codec in an Arrow UDF.
+    Either way a row whose values do not fit the schema gives null.
+    """
+    from ledgerline.functions.avro_sql import with_body
+
+    encoded_df = with_body(df, {n: F.col(n) for n in names}, schema, out, schema_id)
+    if encoded_df is not None:
+        return encoded_df
+    return df.withColumn(out, encoded(F.struct(*names), schema, schema_id))

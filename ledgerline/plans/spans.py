@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import epoch_millis, floor_time, utc_date
-from ledgerline.operators.payloads import encoded
+from ledgerline.operators.payloads import with_encoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.jdbc import read_parquet_ranges
@@ -100,8 +100,8 @@ def export_outcomes(spark: SparkSession, source: DataFrame, tables_dir: str) ->
     entry = load_registry(spark, table_path(tables_dir, SCHEMAS)).latest(SPAN_SUBJECT)
     rec = coerce_spans(source)
     # A null creation time does not fit the schema's long field, so it encodes to null.
-    value = encoded(F.struct(*EXPORT_COLUMNS), entry.schema, entry.id)
-    out = rec.select("span_id", F.lit(None).cast("binary").alias("key"), value.alias("value"), "span_created_at")
+    enc = with_encoded(rec, list(EXPORT_COLUMNS), entry.schema, "value", entry.id)
+    out = enc.select("span_id", F.lit(None).cast("binary").alias("key"), "value", "span_created_at")
     reason = F.when(F.col("span_created_at").isNull(), "null_span_created_at").when(
         F.col("value").isNull(), "not_encodable"
     )
@@ -312,9 +312,8 @@ def build_alerts(spark: SparkSession, tables_dir: str, output: str) -> DataFrame
     entry = load_registry(spark, table_path(tables_dir, SCHEMAS)).latest(ALERT_SUBJECT)
     alerts = write_and_read(spark, hourly_alerts(spans(spark, tables_dir)), f"{output}/alerts")
     fields = [f.name for f in entry.schema.fields if f.name in alerts.columns]
-    recs = alerts.select(
-        F.col("endpoint_id").cast("string").cast("binary").alias("key"),
-        encoded(F.struct(*fields), entry.schema, entry.id).alias("value"),
+    recs = with_encoded(alerts, fields, entry.schema, "value", entry.id).select(
+        F.col("endpoint_id").cast("string").cast("binary").alias("key"), "value"
     )
     write_table(recs, f"{output}/records")
     return alerts

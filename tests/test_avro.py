@@ -73,3 +73,36 @@ def test_unsupported_schema_refused():
 def test_round_trip(e, m, s, t):
     rec = {"endpoint_id": e, "mean": m, "stddev": s, "create_timestamp": t}
     assert decode_body(encode_body(rec, STATS), STATS) == rec
+
+
+SPAN = parse_schema(
+    '{"type":"record","name":"Span","fields":[{"name":"endpoint_id","type":"int"},{"name":"application_id","type":"long"},'
+    '{"name":"method","type":["null","string"],"default":null},{"name":"error_occurred","type":"boolean"},'
+    '{"name":"span_created_at","type":"long"}]}'
+)
+
+
+def test_sql_encoder_matches_codec(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.avro_sql import with_body
+
+    rows = [
+        (0, 0, None, False, 0),
+        (-1, -1, "", True, 1),
+        (2**31 - 1, 2**63 - 1, "GET", True, -(2**63)),
+        (-(2**31), -(2**63), "ünï ☃ 𝄞", False, 1526665899997),
+        (63, 64, "x" * 300, True, -65),
+        (None, 5, "POST", True, 5),
+    ]
+    df = spark.createDataFrame(
+        rows, "endpoint_id int, application_id bigint, method string, error_occurred boolean, span_created_at bigint"
+    )
+    cols = {n: F.col(n) for n in SPAN.names}
+    got = [r.v for r in with_body(df, cols, SPAN, "v", 11).collect()]
+    for row, v in zip(rows, got):
+        rec = dict(zip(SPAN.names, row))
+        if row[0] is None:
+            assert v is None
+        else:
+            assert bytes(v) == frame(11, encode_body(rec, SPAN))
