@@ -73,7 +73,7 @@ def feed(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] | None =
     The topic filter sits above the deduplication; Spark pushes it below the
     shuffle and into the Parquet scan.
     """
-    df = records(spark, table_path(tables_dir, FEED))
+    df = records(spark, table_path(tables_dir, FEED), ["key", "value", "timestamp"])
     return df if topics is None else df.where(F.col("topic").isin(*topics))
 
 

@@ -56,7 +56,8 @@ def valid_votes(recs: DataFrame) -> DataFrame:
 
 
 def votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records(spark, table_path(tables_dir, VOTES))
+    """Distinct vote records: position, value and timestamp."""
+    return records(spark, table_path(tables_dir, VOTES), ["value", "timestamp"])
 
 
 def current_choices(valid: DataFrame) -> DataFrame:

@@ -66,19 +66,25 @@ def stream_dump(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return _file_or_folder(reader, path)
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Count each delivered record once.
-
-    Copies share (topic, partition, offset) and are equal in every column,
-    so one row per position is kept.  The shuffle hashes on the position,
-    which spreads evenly whatever the keys or topics look like.
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Count each delivered record once, keeping its position and ``columns``
+    (default: the whole envelope).
+
+    A record delivered again is a copy equal in every column, so the
+    distinct rows of (topic, partition, offset, columns) are the distinct
+    records, and only the columns a job uses are read.  Grouping on the kept
+    columns runs as a hash aggregate with a map-side partial step, and a
+    filter on a kept column written after this step is pushed below the
+    shuffle and into the Parquet scan.
     """
-    return df.dropDuplicates(POSITION)
+    if columns is not None:
+        df = df.select(*POSITION, *[c for c in columns if c not in POSITION])
+    return df.distinct()
 
 
-def records(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct records of a topic dump."""
-    return distinct_records(read_dump(spark, path))
+def records(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """The distinct records of a topic dump (position plus ``columns``)."""
+    return distinct_records(read_dump(spark, path), columns)
 
 
 def from_position(df: DataFrame, start: str | Mapping[int, int] = "earliest") -> DataFrame:
