@@ -112,7 +112,9 @@ def decoded(
         arrays = [pa.array(c, type=t) for c, t in zip(cols, out_types)]
         return pa.StructArray.from_arrays(arrays, names=out_names)
 
-    udf = F.arrow_udf(run, f"struct<{ddl}>")
+    # Marked nondeterministic so the optimizer never copies the decode step
+    # into a filter pushed below a shuffle: each payload is decoded once.
+    udf = F.arrow_udf(run, f"struct<{ddl}>").asNondeterministic()
     return udf(F.col(value) if isinstance(value, str) else value)
 
 
@@ -138,7 +140,7 @@ def encoded(record: Column, schema: AvroRecord, schema_id: int | None = None) ->
                 out.append(None)
         return pa.array(out, type=pa.binary())
 
-    return F.arrow_udf(run, "binary")(record)
+    return F.arrow_udf(run, "binary").asNondeterministic()(record)
 
 
 def with_encoded(
