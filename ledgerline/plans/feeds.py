@@ -87,8 +87,20 @@ def decode_framed(df: DataFrame, reg: Registry, fields=(), with_json=False) -> D
 
 
 def decode_raw(df: DataFrame, reg: Registry, fields=(), with_json=False) -> DataFrame:
-    """Add column ``d``: the bare payload decoded under the latest raw-stats schema."""
-    schema = reg.latest(RAW_STATS_SUBJECT).schema
+    """Add column ``d``: the bare payload decoded under the latest raw-stats schema.
+
+    Without such a schema no raw payload can be read: each gets the reason
+    ``unknown_schema`` (a null payload stays a tombstone).
+    """
+    try:
+        schema = reg.latest(RAW_STATS_SUBJECT).schema
+    except KeyError:
+        reason = F.when(F.col("value").isNull(), F.lit(TOMBSTONE)).otherwise(F.lit("unknown_schema"))
+        nothing = F.struct(
+            reason.alias("reason"), F.lit(None).cast("int").alias("schema_id"), F.lit(None).cast("string").alias("record"),
+            *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields],
+        )
+        return df.withColumn("d", nothing)
     return df.withColumn("d", decoded("value", bare=schema, fields=fields, with_json=with_json))
 
 
