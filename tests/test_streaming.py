@@ -131,3 +131,28 @@ def test_span_windows_stream(spark, sf001, scratch):
         _split(f"{sf001}/span_facts.parquet", folder, 4, "span_id", first, last)
         _wait(J.span_error_windows_query(spark, folder, sink, f"{scratch}/ck", max_files=1))
     assert_same(sink.latest(spark, ["endpoint_id", "window_start"]), sf001, J.SPAN_ERROR_WINDOWS_SQL)
+
+
+def test_changelog_table_stream_with_deletes(spark, sf001, scratch):
+    from ledgerline.plans.keywords import latest_by_key
+
+    sink = BatchLog(f"{scratch}/table", J.TABLE_ROWS)
+    folder = f"{scratch}/kw"
+    for first, last in ((0, 2), (2, 4)):
+        _split(f"{sf001}/keyword_records.parquet", folder, 4, '"offset"', first, last)
+        _wait(J.changelog_table_query(spark, folder, sink, f"{scratch}/ck", max_files=1))
+    got = J.live_table(spark, sink)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, latest_by_key(spark, sf001).collect()))
+    # deletes reach the upserts as null values
+    assert sink.rows(spark).where("value IS NULL").count() > 0
+
+
+def test_tap_beside_word_count(spark, sf001, scratch):
+    folder = f"{scratch}/lines"
+    _split(f"{sf001}/line_records.parquet", folder, 3, '"offset"', 0, 3)
+    _wait(J.tap_query(spark, folder, f"{scratch}/tap", f"{scratch}/ck_tap", max_files=1))
+    sink = BatchLog(f"{scratch}/counts", J.COUNTS)
+    _wait(J.word_count_query(spark, folder, sink, f"{scratch}/ck_wc", max_files=1))
+    tapped = spark.read.parquet(f"{scratch}/tap")
+    assert_same(tapped, sf001, words.STREAM_TAP_SQL)
+    assert_same(sink.latest(spark, ["word"]), sf001, words.WORD_COUNT_SQL)
