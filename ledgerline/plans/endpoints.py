@@ -12,8 +12,9 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.plans import feeds
 from ledgerline.plans.feeds import stats_latest
-from ledgerline.plans.spans import baselines, is_error, spans, usable
+from ledgerline.plans.spans import BANDS, baselines, hourly_alerts, is_error, spans, usable
 from ledgerline.session import ensure_checkpoint_dir
 
 QUANTILES = (0.50, 0.95, 0.99)
@@ -239,3 +240,49 @@ def stats_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "endpoint_id", "published_mean", "published_stddev", "computed_mean", "computed_stddev",
         F.coalesce(status, F.lit("computed_only")).alias("status"),
     )
+
+
+def reconcile_alerts(published: DataFrame, built: DataFrame) -> DataFrame:
+    """Published alert records beside alerts rebuilt from spans, per endpoint and window.
+
+    ``published`` holds decoded alert fields (endpoint_id, band counts,
+    errors, timestamp, partition, offset); when one window was published
+    more than once, the record latest in the log counts.  ``built`` holds
+    ``hourly_alerts`` rows.  Windows match on (endpoint_id, timestamp = end
+    of the hour in epoch ms).  ``matches`` is true when the four band counts
+    agree and so do the errors (when the published record carries them).
+    """
+    cols = list(BANDS) + ["errors"]
+    pub = published.groupBy("endpoint_id", "timestamp").agg(
+        F.max_by(F.struct(*cols), F.struct("offset", "partition")).alias("p")
+    )
+    blt = built.select("endpoint_id", "timestamp", F.struct(*cols).alias("b"))
+    j = pub.join(blt, ["endpoint_id", "timestamp"], "full")
+    same = F.lit(True)
+    for c in BANDS:
+        same = same & (F.col(f"p.{c}") == F.col(f"b.{c}"))
+    same = same & (F.col("p.errors").isNull() | (F.col("p.errors") == F.col("b.errors")))
+    status = (
+        F.when(F.col("p").isNotNull() & F.col("b").isNotNull(), "both")
+        .when(F.col("p").isNotNull(), "published_only")
+        .otherwise("built_only")
+    )
+    return j.select(
+        "endpoint_id",
+        F.timestamp_millis(F.col("timestamp") - 3_600_000).alias("window_start"),
+        F.col("p.zscoreAbove3").alias("published_above3"),
+        F.col("b.zscoreAbove3").alias("built_above3"),
+        F.col("p.errors").alias("published_errors"),
+        F.col("b.errors").alias("built_errors"),
+        F.coalesce(same, F.lit(False)).alias("matches"),
+        status.alias("status"),
+    )
+
+
+def alert_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts received on the alert topic beside hourly alerts rebuilt from the span table."""
+    dec = feeds.decoded_alerts(spark, tables_dir).where(F.col("d.reason").isNull())
+    published = dec.select(
+        "partition", "offset", *[F.col(f"d.{f.name}").alias(f.name) for f in feeds.ALERT_FIELDS]
+    )
+    return reconcile_alerts(published, hourly_alerts(spans(spark, tables_dir)))

@@ -133,3 +133,28 @@ def test_reconcile_sides(spark, sf001):
     statuses = {r.status for r in out.select("status").distinct().collect()}
     assert statuses <= {"both", "published_only", "computed_only"} and "both" in statuses
     assert out.count() == out.select("endpoint_id").distinct().count()
+
+
+def test_alert_reconcile_round_trip(spark, sf0001, scratch):
+    from ledgerline.plans import spans as S
+
+    built = S.build_alerts(spark, sf0001, f"{scratch}/alerts")
+    recs = spark.read.parquet(f"{scratch}/alerts/records")
+    # the rebuilt alerts published as a made-up alert topic dump
+    dump = recs.select(
+        "key", "value", F.lit("endpoint-alerts").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    dump.write.parquet(f"{scratch}/t/feed_records.parquet")
+    spark.read.parquet(f"{sf0001}/span_facts.parquet").write.parquet(f"{scratch}/t/span_facts.parquet")
+    spark.read.parquet(f"{sf0001}/schema_registry.parquet").write.parquet(f"{scratch}/t/schema_registry.parquet")
+    out = EP.alert_reconcile(spark, f"{scratch}/t")
+    assert out.count() == built.count()
+    assert out.where("status = 'both' AND matches").count() == built.count()
+
+
+def test_alert_reconcile_on_tables(spark, sf001):
+    out = EP.alert_reconcile(spark, sf001)
+    assert out.count() == out.select("endpoint_id", "window_start").distinct().count()
+    assert {r.status for r in out.select("status").distinct().collect()} <= {"both", "published_only", "built_only"}

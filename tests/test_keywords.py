@@ -58,3 +58,15 @@ def test_merge_twice_is_a_no_op(spark):
     twice = merge_snapshot(once, batch)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {(r.key, r.value) for r in once.collect()} == {("a", "3"), ("c", "4")}
+
+
+def test_presence_intervals_match_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same(K.keyword_presence_intervals(spark, d), d, K.KEYWORD_PRESENCE_INTERVALS_SQL) > 0
+
+
+def test_presence_intervals_merge_repeated_sets(spark):
+    rows = [(0, "k", "1"), (1, "k", "1"), (2, "k", None), (3, "k", "2"), (4, "j", None)]
+    got = [(r.key, r.start.second if r.start else None, r.end.second if r.end else None)
+           for r in K.presence_intervals(_changes(spark, rows)).orderBy("start").collect()]
+    assert got == [("k", 0, 2), ("k", 3, None)]
