@@ -9,8 +9,11 @@ payload is a tombstone.  Every job counts a record delivered twice once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -408,36 +411,56 @@ def route(spark: SparkSession, tables_dir: str, reg: Registry) -> DataFrame:
 def fan_out(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     """Route the feed dump into typed span, stats, alert and raw-stats tables plus a quarantine.
 
-    The dump is decoded once into a routed table (partitioned by target);
-    the typed tables are then written from it.  Each output folder is
-    written once: running again with the same ``output`` fails instead of
-    adding rows, so a finished fan-out is never duplicated.
+    The dump is decoded once into a routed table partitioned by target; each
+    typed table then reads only its own part.  A run writes everything under
+    ``output/run=<id>`` and commits last by writing ``output/committed``
+    (the run id and the row count per target).  Running again on a committed
+    output changes nothing and returns the committed counts; a run that
+    failed before its commit is ignored and simply redone.
     """
+    done = _committed_fanout(spark, output)
+    if done is not None:
+        return done
+    run = f"{output}/run={uuid.uuid4().hex}"
     reg = registry(spark, tables_dir)
-    routed_path = f"{output}/routed"
-    write_table(route(spark, tables_dir, reg).drop("value"), routed_path)
+    routed_path = f"{run}/routed"
+    write_table(route(spark, tables_dir, reg).drop("value"), routed_path, partition_by=["target"])
     routed = spark.read.parquet(routed_path)
 
     def part(t):
         return routed.where(F.col("target") == t)
 
-    write_table(span_rows(part("spans")), f"{output}/spans")
+    write_table(span_rows(part("spans")), f"{run}/spans")
     write_table(
-        part("stats").select("partition", "offset", utf8("key").alias("key"), *_fields(STATS_FIELDS)), f"{output}/stats"
+        part("stats").select("partition", "offset", utf8("key").alias("key"), *_fields(STATS_FIELDS)), f"{run}/stats"
     )
-    write_table(alert_rows(part("alerts")), f"{output}/alerts")
+    write_table(alert_rows(part("alerts")), f"{run}/alerts")
     write_table(
         part("stats_raw").select("partition", "offset", bytes_to_long("key").alias("key"), *_fields(STATS_FIELDS)),
-        f"{output}/stats_raw",
+        f"{run}/stats_raw",
     )
     write_table(
         part("rejects").select("topic", "partition", "offset", "length", F.col("reject_reason").alias("reason")),
-        f"{output}/rejects",
+        f"{run}/rejects",
     )
-    write_table(part("tombstones").select("topic", "partition", "offset", "key"), f"{output}/tombstones")
+    write_table(part("tombstones").select("topic", "partition", "offset", "key"), f"{run}/tombstones")
     counts = routed.groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
     targets = spark.createDataFrame([(t,) for t in TARGETS], "target string")
-    return targets.join(counts, "target", "left").select("target", F.coalesce("rows", F.lit(0)).alias("rows"))
+    summary = targets.join(counts, "target", "left").select(
+        "target", F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(run).alias("run")
+    )
+    write_table(summary.coalesce(1), f"{output}/committed")
+    return spark.read.parquet(f"{output}/committed").select("target", "rows")
+
+
+def _committed_fanout(spark: SparkSession, output: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(f"{output}/committed")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+    return df.select("target", "rows")
 
 
 def feed_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_hand_alerts(spark, scratch):
     assert fan == {"alerts": 1, "rejects": 2, "spans": 0, "stats": 0, "stats_raw": 0, "tombstones": 0}
     with pytest.raises(ValueError):
         FD.select_feed(spark, scratch, "Metrics")
+
+
+def test_fanout_rerun_is_a_no_op(spark, sf0001, scratch):
+    first = {r.target: r.rows for r in FD.fan_out(spark, sf0001, f"{scratch}/fan").collect()}
+    again = {r.target: r.rows for r in FD.fan_out(spark, sf0001, f"{scratch}/fan").collect()}
+    assert first == again
+    runs = [p for p in __import__("os").listdir(f"{scratch}/fan") if p.startswith("run=")]
+    assert len(runs) == 1
+    alerts = spark.read.parquet(f"{scratch}/fan/{runs[0]}/alerts")
+    assert alerts.count() == first["alerts"]
