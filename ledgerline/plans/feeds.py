@@ -469,7 +469,7 @@ def feed_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fan_out(spark, tables_dir, run_folder(spark, "feed_fanout"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 # DuckDB SQL over views named feed_records and schema_registry, for the jobs
 # that need no payload decoding.
 

@@ -387,7 +387,7 @@ def error_rate_by_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("*", F.when(known > 0, F.col("errors") / known).alias("error_rate"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 # DuckDB SQL over a view named span_facts (and schema_registry), stating what
 # each job returns; tests compare the jobs with these.
 

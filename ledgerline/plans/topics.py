@@ -104,7 +104,7 @@ def topic_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 # DuckDB SQL over views named feed_records, line_records, keyword_records, vote_records.
 
 ALL_DUMPS_CTE = """

@@ -158,7 +158,7 @@ def distinct_voters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.agg(F.approx_count_distinct("user", 0.005).alias("voters"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected results in SQL
 # DuckDB SQL over a view named vote_records.
 
 VOTES_CTE = """
