@@ -85,7 +85,7 @@ def late_records(
     spark: SparkSession, tables_dir: str, lateness_ms: int = 3_600_000, bucket_rows: int = DEFAULT_BUCKET_ROWS
 ) -> DataFrame:
     """Records whose time lags the greatest earlier time of their partition by more than ``lateness_ms``."""
-    recs = distinct_records(all_dumps(spark, tables_dir)).select(
+    recs = distinct_records(all_dumps(spark, tables_dir), ["timestamp"]).select(
         "topic", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("_us")
     )
     recs = recs.withColumn("_bucket", bucket_of("offset", bucket_rows))
@@ -97,10 +97,13 @@ def late_records(
 
 def topic_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and payload bytes per topic per UTC minute of record time."""
-    recs = distinct_records(all_dumps(spark, tables_dir))
     size = F.coalesce(F.length("key"), F.lit(0)) + F.coalesce(F.length("value"), F.lit(0))
+    # copies are identical, so a record's size can be taken before the deduplication,
+    # which then shuffles a few numbers per record instead of its payload
+    sized = all_dumps(spark, tables_dir).select(*POSITION, "timestamp", size.alias("size"))
+    recs = distinct_records(sized, ["timestamp", "size"])
     return recs.groupBy("topic", floor_time("timestamp", 60).alias("minute")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(size).cast("bigint").alias("bytes")
+        F.count(F.lit(1)).alias("records"), F.sum("size").cast("bigint").alias("bytes")
     )
 
 

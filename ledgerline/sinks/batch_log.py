@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "attempt string, rows bigint, batch bigint"
+COMMIT_SCHEMA = "attempt string, batch bigint"
 
 
 def _missing(e: AnalysisException) -> bool:
@@ -40,7 +40,7 @@ class BatchLog:
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
-            return spark.read.schema("attempt string, rows bigint").parquet(
+            return spark.read.schema("attempt string").parquet(
                 f"{self.path}/commits/batch={batch_id}"
             ).limit(1).count() > 0
         except AnalysisException as e:
@@ -55,8 +55,7 @@ class BatchLog:
             return
         attempt = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(f"{self.path}/data/batch={batch_id}/attempt={attempt}")
-        rows = spark.read.schema(self.schema).parquet(f"{self.path}/data/batch={batch_id}/attempt={attempt}").count()
-        spark.createDataFrame([(attempt, rows)], "attempt string, rows bigint").write.mode("errorifexists").parquet(
+        spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists").parquet(
             f"{self.path}/commits/batch={batch_id}"
         )
 
