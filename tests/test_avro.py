@@ -106,3 +106,14 @@ def test_sql_encoder_matches_codec(spark):
             assert v is None
         else:
             assert bytes(v) == frame(11, encode_body(rec, SPAN))
+
+
+def test_sql_encoder_rejects_values_out_of_range(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.avro_sql import with_body
+
+    s = parse_schema('{"type":"record","name":"A","fields":[{"name":"n","type":["null","int"]}]}')
+    df = spark.createDataFrame([(5,), (None,), (2**40,)], "n bigint")
+    got = [r.v for r in with_body(df, {"n": F.col("n")}, s, "v").collect()]
+    assert [bytes(v) if v is not None else None for v in got] == [encode_body({"n": 5}, s), b"\x00", None]
