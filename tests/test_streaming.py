@@ -156,3 +156,23 @@ def test_tap_beside_word_count(spark, sf001, scratch):
     tapped = spark.read.parquet(f"{scratch}/tap")
     assert_same(tapped, sf001, words.STREAM_TAP_SQL)
     assert_same(sink.latest(spark, ["word"]), sf001, words.WORD_COUNT_SQL)
+
+
+def test_dual_feed_stream_matches_batch(spark, sf001, scratch):
+    import json
+
+    stats = BatchLog(f"{scratch}/stats", J.STATS_TABLE)
+    folder = f"{scratch}/feed"
+    for first, last in ((0, 2), (2, 4)):
+        _split(f"{sf001}/feed_records.parquet", folder, 4, '"offset"', first, last)
+        for q in J.dual_feed_queries(spark, sf001, stats, f"{scratch}/spans", f"{scratch}/ck", start={0: 10},
+                                     source=folder, max_files=1):
+            _wait(q)
+    got = J.dual_feed_rows(spark, stats, f"{scratch}/spans")
+    want = feeds.dual_feed(spark, sf001, start={0: 10})
+
+    def norm(df):
+        return sorted((r.feed, r.partition, r.offset, r.key, json.dumps(json.loads(r.value), sort_keys=True))
+                      for r in df.collect())
+
+    assert norm(got) == norm(want)
