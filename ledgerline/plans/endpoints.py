@@ -41,32 +41,46 @@ def distinct_hosts_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return spans(spark, tables_dir).groupBy("endpoint_id").agg(F.approx_count_distinct("host_id", rsd).alias("hosts"))
 
 
-def sample_per_key(
-    df: DataFrame, key: str, row_id: str, m: int, seed: int, salts: int = 64
-) -> DataFrame:
+def sample_per_key(df: DataFrame, key: str, row_id: str, m: int, seed: int, oversample: float = 2.0) -> DataFrame:
     """Up to ``m`` rows per key, drawn uniformly without replacement.
 
-    Each row gets a pseudo-random priority from a hash of its id and the
-    seed; a key's sample is its ``m`` rows of lowest priority.  The choice
-    runs in two levels so a huge key is spread over ``salts`` tasks: first
-    the ``m`` best rows of each (key, salt), then the ``m`` best of those
-    candidates.  The result is exactly the top ``m`` of the whole key.
-    Priorities are a function of the data, so a recomputed task draws the
-    same rows.
+    Each row gets a pseudo-random priority u in [0, 1) from a hash of its id
+    and the seed; a key's sample is its ``m`` rows of lowest priority.  No
+    task ever ranks a whole key: the rows of a key with n rows are first cut
+    to those with u below about ``oversample * m / n`` (a filter after a
+    join with the per-key counts), and only those candidates are ranked.  A
+    key left with fewer than min(n, m) candidates (rare) is drawn again with
+    a threshold four times wider, until every key is complete, so the result
+    is exactly the ``m`` lowest priorities of every key.  Priorities are a
+    function of the data, so a recomputed task draws the same rows.
     """
-    pri = F.xxhash64(F.col(row_id), F.lit(seed))
-    salt = F.pmod(F.xxhash64(F.col(row_id), F.lit(seed + 1)), F.lit(salts))
-    ranked = df.select(key, row_id, pri.alias("_pri"), salt.alias("_salt"))
-    first = ranked.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(key, "_salt").orderBy("_pri", row_id))
-    ).where(F.col("_r") <= m)
-    best = first.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy("_pri", row_id)))
-    return best.where(F.col("_r") <= m).select(row_id, key)
+    u = F.pmod(F.xxhash64(F.col(row_id), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    rows = df.select(key, row_id, u.alias("_u"))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    pending = sizes
+    factor = oversample
+    done = None
+    while True:
+        cut = F.least(F.lit(1.0), (F.lit(factor * m) + F.lit(16)) / F.col("_n"))
+        cand = rows.join(pending, key).where(F.col("_u") < cut)
+        ranked = cand.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy("_u", row_id)))
+        picked = ranked.where(F.col("_r") <= m).select(row_id, key, "_n").checkpoint(eager=True)
+        got = picked.groupBy(key).agg(F.count(F.lit(1)).alias("_k"), F.first("_n").alias("_n"))
+        short = got.where(F.col("_k") < F.least(F.col("_n"), F.lit(m))).select(key)
+        missing = pending.select(key).join(got.select(key), key, "left_anti")
+        redo = short.unionByName(missing)
+        complete = picked.join(redo, key, "left_anti").select(row_id, key)
+        done = complete if done is None else done.unionByName(complete)
+        if redo.limit(1).count() == 0:
+            return done
+        pending = sizes.join(redo, key, "left_semi")
+        factor = max(factor, 1.0) * 4
 
 
 def span_sample_by_endpoint(spark: SparkSession, tables_dir: str, m: int = 100, seed: int | None = None) -> DataFrame:
     """A uniform random sample of up to ``m`` spans per endpoint, for inspection."""
     seed = random.randrange(1 << 30) if seed is None else seed
+    ensure_checkpoint_dir(spark)
     return sample_per_key(spans(spark, tables_dir), "endpoint_id", "span_id", m, seed)
 
 

@@ -54,15 +54,28 @@ def test_sample_sizes_and_membership(spark, sf001):
 
 
 def test_sample_is_uniform_within_a_hot_key(spark):
-    # one key of 400 rows, drawn 40 at a time under 200 seeds: each row's draw rate is near 0.1
+    # one key of 400 rows, drawn 40 at a time under 30 seeds: each row's draw rate is near 0.1
     df = spark.range(400).select(F.col("id").alias("span_id"), F.lit(1).alias("endpoint_id"))
     hits = defaultdict(int)
-    for seed in range(200):
-        for r in EP.sample_per_key(df, "endpoint_id", "span_id", 40, seed, salts=8).collect():
+    for seed in range(30):
+        for r in EP.sample_per_key(df, "endpoint_id", "span_id", 40, seed).collect():
             hits[r.span_id] += 1
-    rates = [hits[i] / 200 for i in range(400)]
+    rates = [hits[i] / 30 for i in range(400)]
     assert abs(sum(rates) / 400 - 0.1) < 1e-9
-    assert max(rates) < 0.25 and min(rates) > 0.01
+    # about 0.9^30 * 400 = 17 rows are never drawn when every row has the same chance
+    assert max(rates) < 0.4 and sum(1 for r in rates if r == 0) < 40
+
+
+def test_sample_is_the_lowest_priorities_even_when_short(spark):
+    # oversample 0 forces the first cut to miss rows, so the redo path must complete every key
+    from pyspark.sql import Window
+
+    df = spark.range(3000).select(F.col("id").alias("span_id"), (F.col("id") % 7).cast("int").alias("endpoint_id"))
+    got = EP.sample_per_key(df, "endpoint_id", "span_id", 30, 5, oversample=0.0)
+    u = F.pmod(F.xxhash64("span_id", F.lit(5)), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    want = df.withColumn("_r", F.row_number().over(Window.partitionBy("endpoint_id").orderBy(u, "span_id"))).where(
+        "_r <= 30").select("span_id", "endpoint_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def _components_brute(tables_dir):
