@@ -12,7 +12,8 @@ without deleting anything:
 
 An attempt that failed half-way leaves files that no reader sees.  Keyed
 tables built from update-mode streams are read with ``latest``, the newest
-committed row per key.
+committed row per key; ``compact`` folds the committed batches into a
+snapshot so that reads start from it instead of from the first batch.
 """
 
 from __future__ import annotations
@@ -78,9 +79,53 @@ class BatchLog:
             return spark.createDataFrame([], f"{self.schema}, batch bigint")
         return data.join(commits.select("batch", "attempt"), ["batch", "attempt"], "left_semi").drop("attempt")
 
+    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The newest snapshot written by ``compact`` and the last batch it covers (-1 if none)."""
+        try:
+            snaps = spark.read.schema(f"{self.schema}, upto bigint").parquet(f"{self.path}/snapshots")
+        except AnalysisException as e:
+            if _missing(e):
+                return None, -1
+            raise
+        upto = snaps.select(F.max("upto")).first()[0]
+        if upto is None:
+            return None, -1
+        return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """The newest committed row of each key (an upsert table)."""
-        rows = self.rows(spark)
+        """The newest committed row of each key (an upsert table).
+
+        Reads the newest snapshot and only the batches after it (the batch
+        number is a folder partition, so older batches are not listed).
+        """
+        snap, upto = self._snapshot(spark)
+        rows = self.rows(spark).where(F.col("batch") > upto)
+        if snap is not None:
+            rows = snap.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(rows)
         values = [c for c in rows.columns if c not in keys and c != "batch"]
         last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
         return last.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
+
+    def compact(self, spark: SparkSession, keys: list[str]) -> int:
+        """Fold every committed batch into a snapshot of the latest row per key.
+
+        The snapshot is written to ``snapshots/upto=<last batch>``; later
+        reads start from it.  Compacting again with no new batch does
+        nothing.  Returns the last batch covered.
+        """
+        _, upto = self._snapshot(spark)
+        newest = self.commits(spark).select(F.max("batch")).first()[0]
+        if newest is None or newest <= upto:
+            return upto
+        committed = self.rows(spark).where(F.col("batch") <= newest)
+        snap, _ = self._snapshot(spark)
+        if snap is not None:
+            committed = snap.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(
+                committed.where(F.col("batch") > upto)
+            )
+        values = [c for c in committed.columns if c not in keys and c != "batch"]
+        table = committed.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r")).select(
+            *keys, *[F.col(f"r.{v}").alias(v) for v in values]
+        )
+        table.write.mode("errorifexists").parquet(f"{self.path}/snapshots/upto={newest}")
+        return int(newest)

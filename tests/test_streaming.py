@@ -61,6 +61,9 @@ def test_word_count_stream_restarts(spark, sf001, scratch):
     sink = BatchLog(f"{scratch}/counts", J.COUNTS)
     _split(src, folder, 6, '"partition", "offset"', 0, 3)
     _wait(J.word_count_query(spark, folder, sink, ck, max_files=1))
+    first = sorted(map(tuple, sink.latest(spark, ["word"]).collect()))
+    assert sink.compact(spark, ["word"]) >= 2
+    assert sorted(map(tuple, sink.latest(spark, ["word"]).collect())) == first
     _split(src, folder, 6, '"partition", "offset"', 3, 6, repeat_tail=50)
     _wait(J.word_count_query(spark, folder, sink, ck, max_files=1))
     want = words.count_words(words.lines(spark, sf001))
