@@ -434,9 +434,9 @@ ZSCORE_BANDS_SQL = _BASE_CTE + "SELECT endpoint_id," + _BAND_COLUMNS + "FROM z G
 
 ALERT_BUILD_SQL = (
     _BASE_CTE
-    + "SELECT endpoint_id, date_trunc('hour', span_created_at) AS window_start,"
+    + "SELECT endpoint_id, date_trunc('hour', span_created_at AT TIME ZONE 'UTC') AS window_start,"
     + _BAND_COLUMNS
-    + ", epoch_ms(date_trunc('hour', span_created_at)) + 3600000 AS timestamp "
+    + ", epoch_ms(date_trunc('hour', span_created_at AT TIME ZONE 'UTC')) + 3600000 AS timestamp "
     + "FROM z WHERE span_created_at IS NOT NULL GROUP BY endpoint_id, window_start"
 )
 
@@ -452,7 +452,7 @@ WHERE duration >= 0 AND sd > 0 AND abs((duration - mu) / sd) >= 3
 """
 
 SPAN_HOURLY_SUMMARY_SQL = """
-SELECT endpoint_id, date_trunc('hour', span_created_at) AS hour, count(*)::BIGINT AS spans,
+SELECT endpoint_id, date_trunc('hour', span_created_at AT TIME ZONE 'UTC') AS hour, count(*)::BIGINT AS spans,
        count(*) FILTER (WHERE error_occurred = 1)::BIGINT AS errors,
        avg(duration) FILTER (WHERE duration >= 0) AS mean_duration,
        max(duration) FILTER (WHERE duration >= 0) AS max_duration
@@ -466,7 +466,7 @@ FROM span_facts GROUP BY endpoint_id, status_code
 """
 
 HOST_LOAD_SQL = """
-SELECT host_id, CAST(span_created_at AS DATE) AS day, count(*)::BIGINT AS spans,
+SELECT host_id, CAST(span_created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS spans,
        count(DISTINCT endpoint_id)::BIGINT AS endpoints,
        count(*) FILTER (WHERE error_occurred = 1)::BIGINT AS errors
 FROM span_facts WHERE span_created_at IS NOT NULL GROUP BY ALL

@@ -155,7 +155,7 @@ FROM m WHERE mx - epoch_us("timestamp") > 3600000000
 """
 
 TOPIC_RATE_PER_MINUTE_SQL = ALL_DUMPS_CTE + """
-SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*)::BIGINT AS records,
+SELECT topic, date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute, count(*)::BIGINT AS records,
        sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0))::BIGINT AS bytes
 FROM recs GROUP BY ALL
 """

@@ -78,3 +78,14 @@ def test_exported_bytes_decode_to_coerced_rows(spark, sf001):
            FROM span_facts WHERE span_created_at IS NOT NULL"""
     ).fetchall()
     assert got == {w[0]: tuple(w[1:]) for w in want}
+
+
+def test_hours_and_days_do_not_depend_on_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same(S.span_hourly_summary(spark, sf001), sf001, S.SPAN_HOURLY_SUMMARY_SQL)
+        assert_same(S.host_load(spark, sf001), sf001, S.HOST_LOAD_SQL)
+        assert_same(S.alert_build(spark, sf001), sf001, S.ALERT_BUILD_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
