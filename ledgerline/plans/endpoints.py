@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import feeds
 from ledgerline.plans.feeds import stats_latest
 from ledgerline.plans.spans import BANDS, baselines, hourly_alerts, is_error, spans, usable
+from ledgerline.operators.graph import components
 from ledgerline.session import ensure_checkpoint_dir
 
 QUANTILES = (0.50, 0.95, 0.99)
@@ -84,40 +85,32 @@ def span_sample_by_endpoint(spark: SparkSession, tables_dir: str, m: int = 100,
     return sample_per_key(spans(spark, tables_dir), "endpoint_id", "span_id", m, seed)
 
 
-def connected_endpoints(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label each endpoint with the smallest endpoint id connected to it through shared hosts.
+def host_endpoint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of endpoints sharing hosts: component id and its distinct hosts.
 
-    Labels spread over the bipartite endpoint-host graph: a host takes the
-    smallest label of its endpoints, an endpoint the smallest label of its
-    hosts, until no label changes.  Each round is a pair of joins and
-    grouped minimums over the distinct edges; the labels are checkpointed
-    every round so the plan does not grow with the number of rounds.
+    Endpoints and hosts become nodes of one graph (endpoint e as 2e, host h
+    as 2h + 1, so both keep their order), with one edge per distinct
+    (endpoint, host) pair; ``operators.graph.components`` finds each node's
+    root.  The component id is the smallest endpoint among the root's
+    members; endpoints seen only without a host are components of their own.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    labels = nodes.select("endpoint_id", F.col("endpoint_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        host_label = edges.join(labels, "endpoint_id").groupBy("host_id").agg(F.min("label").alias("hl"))
-        offered = edges.join(host_label, "host_id").groupBy("endpoint_id").agg(F.min("hl").alias("offer"))
-        nxt = labels.join(offered, "endpoint_id", "left").select(
-            "endpoint_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def host_endpoint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected groups of endpoints sharing hosts: component id and its distinct hosts."""
     df = spans(spark, tables_dir)
-    edges = df.where(F.col("host_id").isNotNull()).select("endpoint_id", "host_id").distinct().checkpoint(eager=True)
-    nodes = df.select("endpoint_id").distinct()
-    labels = connected_endpoints(edges, nodes)
-    hosts = edges.join(labels, "endpoint_id").groupBy(F.col("label")).agg(F.count_distinct("host_id").alias("hosts"))
-    return labels.join(hosts, "label", "left").select(
-        "endpoint_id", F.col("label").cast("int").alias("component"), F.coalesce("hosts", F.lit(0)).alias("hosts")
+    pairs = df.where(F.col("host_id").isNotNull()).select("endpoint_id", "host_id").distinct()
+    edges = pairs.select(
+        (F.col("endpoint_id").cast("bigint") * 2).alias("a"), (F.col("host_id").cast("bigint") * 2 + 1).alias("b")
+    )
+    roots = components(edges)
+    members = roots.where(F.pmod(F.col("node"), F.lit(2)) == 0).select(
+        (F.col("node") / 2).cast("int").alias("endpoint_id"), "root"
+    )
+    comp = members.groupBy("root").agg(F.min("endpoint_id").alias("component"))
+    hosts = roots.where(F.pmod(F.col("node"), F.lit(2)) == 1).groupBy("root").agg(F.count(F.lit(1)).alias("hosts"))
+    linked = members.join(comp, "root").join(hosts, "root", "left").select("endpoint_id", "component", "hosts")
+    alone = df.select("endpoint_id").distinct().join(linked, "endpoint_id", "left_anti").select(
+        "endpoint_id", F.col("endpoint_id").alias("component"), F.lit(0).cast("bigint").alias("hosts")
+    )
+    return linked.unionByName(alone).select(
+        "endpoint_id", F.col("component").cast("int").alias("component"), F.coalesce("hosts", F.lit(0)).alias("hosts")
     )
 
 

@@ -171,3 +171,15 @@ def test_alert_reconcile_on_tables(spark, sf001):
     out = EP.alert_reconcile(spark, sf001)
     assert out.count() == out.select("endpoint_id", "window_start").distinct().count()
     assert {r.status for r in out.select("status").distinct().collect()} <= {"both", "published_only", "built_only"}
+
+
+def test_components_on_a_long_chain_and_a_star(spark):
+    from ledgerline.operators.graph import components
+
+    chain = [(i, i + 1) for i in range(1, 300)]
+    star = [(1000, 1000 + k) for k in range(1, 200)]
+    edges = spark.createDataFrame(chain + star + [(5000, 5000)], "a bigint, b bigint")
+    got = {r.node: r.root for r in components(edges).collect()}
+    assert all(got[i] == 1 for i in range(1, 301))
+    assert all(got[1000 + k] == 1000 for k in range(0, 200))
+    assert got.get(5000, 5000) == 5000

@@ -58,3 +58,8 @@ def test_reject_reasons(spark):
     ).select(F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"), "value")
     got = [r.reason for r in V.vote_checks(df).orderBy("offset").collect()]
     assert got == ["null_value", "no_comma", "no_comma", "missing_choice", "missing_choice", "choice_not_allowed", None]
+
+
+def test_changes_and_trace_across_small_buckets(spark, sf001):
+    assert_same(V.preference_changes(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_CHANGES_SQL)
+    assert_same(V.preference_count_trace(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_COUNT_TRACE_SQL)
