@@ -10,7 +10,7 @@ STATS = parse_schema(
     '{"name":"create_timestamp","type":"long","logicalType":"timestamp-millis","default":0}]}'
 )
 
-# Bodies written by the Avro Java library for three stats records.
+# Bodies written by the Avro Java library for three made-up stats records.
 KNOWN = [
     ((1825, 3964182.009408734, 1631807.3477960108, 1526665899997), "c21c2e4e34018b3e4e41cc2809593fe63841babf87c6ee58"),
     ((6163, 1.5, 0.5, 1), "a660000000000000f83f000000000000e03f02"),
@@ -87,6 +87,7 @@ def test_sql_encoder_matches_codec(spark):
 
     from ledgerline.functions.avro_sql import with_body
 
+    # made-up span rows at the integer limits, with empty, long and non-ASCII methods
     rows = [
         (0, 0, None, False, 0),
         (-1, -1, "", True, 1),

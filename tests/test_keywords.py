@@ -35,6 +35,7 @@ def _changes(spark, rows):
     return decoded_changes(df)
 
 
+# A made-up changelog: (offset, key, value), a null value deletes.
 CHANGELOG = [(0, "a", "1"), (1, "b", "2"), (2, "a", "3"), (3, "b", None), (4, None, "9"), (5, "c", None), (6, "c", "4")]
 
 

@@ -24,7 +24,7 @@ def test_vote_jobs_on_odd_rows(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql) > 0
 
 
-# Votes in order, with the counts each one emits.
+# Made-up votes for the test, in order (users and choices are invented).
 HAND = [
     "stephane,blue", "alice,red", "Stephane,GREEN", "alice,yellow", "bob", "bob, red", "carol,red,x",
     "dave,", ",red", "alice,red",
@@ -52,6 +52,7 @@ def test_final_counts_keep_zero(spark):
 
 
 def test_reject_reasons(spark):
+    # made-up vote values, one for each reject reason
     vals = [None, "", "bob", "dave,", ",,", "bob, red", "a,Red"]
     df = spark.createDataFrame(
         [(i, v.encode() if v is not None else None) for i, v in enumerate(vals)], "offset bigint, value binary"

@@ -17,6 +17,7 @@ def test_split_drops_trailing_empty_fields(spark):
 
 
 def test_word_count_hand_lines(spark):
+    # made-up text lines covering spaces, punctuation, tabs and nulls
     lines = ["Kafka streams kafka", "Apache  Kafka ", " apache", "", "   ", "kafka, a\tb", None, "ΟΔΟΣ"]
     df = spark.createDataFrame([(x.encode() if x is not None else None,) for x in lines], "value binary")
     got = {r.word: r["count"] for r in W.count_words(df).collect()}
