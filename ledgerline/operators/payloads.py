@@ -108,7 +108,7 @@ def decoded(
                 if rec is None:
                     cols[3 + i].append(None)
                 else:
-                    cols[3 + i].append(_coerce(f.spark_type, rec.get(f.name, f.default)))
+                    cols[3 + i].append(_coerce(f.spark_type, rec.get(getattr(f, "source", f.name), f.default)))
         arrays = [pa.array(c, type=t) for c, t in zip(cols, out_types)]
         return pa.StructArray.from_arrays(arrays, names=out_names)
 
@@ -158,3 +158,66 @@ def with_encoded(
     if encoded_df is not None:
         return encoded_df
     return df.withColumn(out, encoded(F.struct(*names), schema, schema_id))
+
+
+_AVRO_TO_SPARK = {"int": "int", "long": "bigint", "double": "double", "float": "float", "boolean": "boolean",
+                  "string": "string"}
+
+
+def with_decoded(
+    df: DataFrame,
+    value: str,
+    out: str,
+    *,
+    writers: dict[int, AvroRecord] | None = None,
+    bare: AvroRecord | None = None,
+    fields: tuple[OutField, ...] = (),
+    with_json: bool = False,
+) -> DataFrame:
+    """Add column ``out``: the payload column ``value`` decoded (see ``decoded``).
+
+    With ``with_json`` the decoded record's JSON text (every writer field,
+    nulls included, in writer order) is built by Spark's ``to_json`` from
+    the writer's own fields, chosen by schema id, instead of in Python; the
+    Python step then only decodes.  Schemas whose fields do not map to
+    Spark types (bytes, or one name with two types) keep the Python JSON.
+    """
+    schemas = dict(writers) if writers is not None else {None: bare}
+    kinds: dict[str, str] = {}
+    jvm_json = with_json
+    for sch in schemas.values():
+        for f in sch.fields:
+            k = f.value_type
+            if k not in _AVRO_TO_SPARK or kinds.setdefault(f.name, k) != k:
+                jvm_json = False
+    if not jvm_json:
+        return df.withColumn(out, decoded(value, writers=writers, bare=bare, fields=fields, with_json=with_json))
+    hidden = tuple(_Hidden(f"_w_{n}", _AVRO_TO_SPARK[k]) for n, k in kinds.items())
+    raw = decoded(value, writers=writers, bare=bare, fields=fields + hidden, with_json=False)
+    staged = df.withColumn(out, raw)
+    d = F.col(out)
+
+    def json_of(sch: AvroRecord) -> Column:
+        return F.to_json(F.struct(*[d[f"_w_{f.name}"].alias(f.name) for f in sch.fields]), {"ignoreNullFields": "false"})
+
+    if writers is not None:
+        record = None
+        for sid, sch in schemas.items():
+            branch = json_of(sch)
+            record = F.when(d["schema_id"] == sid, branch) if record is None else record.when(d["schema_id"] == sid, branch)
+    else:
+        record = json_of(bare)
+    record = F.when(d["reason"].isNull(), record)
+    return staged.withColumn(
+        out,
+        F.struct(d["reason"].alias("reason"), d["schema_id"].alias("schema_id"), record.alias("record"),
+                 *[d[f.name].alias(f.name) for f in fields]),
+    )
+
+
+class _Hidden(OutField):
+    """An output field named ``_w_<field>`` that takes the writer's ``<field>``."""
+
+    @property
+    def source(self) -> str:
+        return self.name[3:]

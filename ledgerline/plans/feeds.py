@@ -21,7 +21,7 @@ from ledgerline.functions.binary import bytes_to_int, bytes_to_long, decimal_lon
 from ledgerline.functions.text import control_trim, utf8, utf8_strict
 from ledgerline.functions.time import local_datetime, utc_date
 from ledgerline.operators.joins import join_replicated
-from ledgerline.operators.payloads import TOMBSTONE, OutField, decoded, encoded
+from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, with_decoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.registry import Registry, load_registry, read_schema_table
@@ -87,7 +87,7 @@ def registry(spark: SparkSession, tables_dir: str) -> Registry:
 
 def decode_framed(df: DataFrame, reg: Registry, fields=(), with_json=False) -> DataFrame:
     """Add column ``d``: the framed payload decoded under the schema its id names."""
-    return df.withColumn("d", decoded("value", writers=reg.writers(), fields=fields, with_json=with_json))
+    return with_decoded(df, "value", "d", writers=reg.writers(), fields=fields, with_json=with_json)
 
 
 def decode_raw(df: DataFrame, reg: Registry, fields=(), with_json=False) -> DataFrame:
@@ -105,7 +105,7 @@ def decode_raw(df: DataFrame, reg: Registry, fields=(), with_json=False) -> Data
             *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields],
         )
         return df.withColumn("d", nothing)
-    return df.withColumn("d", decoded("value", bare=schema, fields=fields, with_json=with_json))
+    return with_decoded(df, "value", "d", bare=schema, fields=fields, with_json=with_json)
 
 
 def _ok() -> Column:
