@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.avro import AvroRecord, DecodeError, decode_body, decode_framed, encode_body, to_json
+from ledgerline.functions.avro_sql import with_body
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,8 @@ class OutField:
     name: str
     spark_type: str
     default: object = None
+    # the writer field it reads, when that differs from ``name``
+    source: str | None = None
 
 
 _ARROW = {
@@ -108,7 +111,7 @@ def decoded(
                 if rec is None:
                     cols[3 + i].append(None)
                 else:
-                    cols[3 + i].append(_coerce(f.spark_type, rec.get(getattr(f, "source", f.name), f.default)))
+                    cols[3 + i].append(_coerce(f.spark_type, rec.get(f.source or f.name, f.default)))
         arrays = [pa.array(c, type=t) for c, t in zip(cols, out_types)]
         return pa.StructArray.from_arrays(arrays, names=out_names)
 
@@ -152,8 +155,6 @@ def with_encoded(
     (JVM-side, code-generated); others by the Python codec in an Arrow UDF.
     Either way a row whose values do not fit the schema gives null.
     """
-    from ledgerline.functions.avro_sql import with_body
-
     encoded_df = with_body(df, {n: F.col(n) for n in names}, schema, out, schema_id)
     if encoded_df is not None:
         return encoded_df
@@ -192,7 +193,7 @@ def with_decoded(
                 jvm_json = False
     if not jvm_json:
         return df.withColumn(out, decoded(value, writers=writers, bare=bare, fields=fields, with_json=with_json))
-    hidden = tuple(_Hidden(f"_w_{n}", _AVRO_TO_SPARK[k]) for n, k in kinds.items())
+    hidden = tuple(OutField(f"_w_{n}", _AVRO_TO_SPARK[k], source=n) for n, k in kinds.items())
     raw = decoded(value, writers=writers, bare=bare, fields=fields + hidden, with_json=False)
     staged = df.withColumn(out, raw)
     d = F.col(out)
@@ -213,11 +214,3 @@ def with_decoded(
         F.struct(d["reason"].alias("reason"), d["schema_id"].alias("schema_id"), record.alias("record"),
                  *[d[f.name].alias(f.name) for f in fields]),
     )
-
-
-class _Hidden(OutField):
-    """An output field named ``_w_<field>`` that takes the writer's ``<field>``."""
-
-    @property
-    def source(self) -> str:
-        return self.name[3:]
