@@ -36,10 +36,14 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True, name: st
     return w.start()
 
 
-def run_once(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Process all available input, wait for the query to stop, raise its error if any."""
-    q = start(writer, checkpoint, once=True, name=name)
+def finish(q: StreamingQuery) -> StreamingQuery:
+    """Wait for a query started with ``once`` to stop; raise its error if it failed."""
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def run_once(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Process all available input, wait for the query to stop, raise its error if any."""
+    return finish(start(writer, checkpoint, once=True, name=name))
