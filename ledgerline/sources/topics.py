@@ -106,3 +106,27 @@ def from_position(df: DataFrame, start: str | Mapping[int, int] = "earliest") ->
     starts = F.create_map(*[x for p, o in sorted(start.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
     begin = F.try_element_at(starts, F.col("partition"))
     return df.where(begin.isNull() | (F.col("offset") >= begin))
+
+
+def stream_from(
+    spark: SparkSession, path: str, start: str | Mapping[int, int] = "earliest", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A topic dump read as a stream from a starting position.
+
+    ``"earliest"`` streams every record; a mapping of partition to offset
+    streams records at or after those offsets (other partitions whole);
+    ``"latest"`` streams only records that arrive after the stream starts:
+    the last offset of every partition present at the start is recorded
+    (one small aggregate of the dump) and only later offsets pass.
+    """
+    stream = stream_dump(spark, path, max_files_per_trigger)
+    if start != "latest":
+        return from_position(stream, start)
+    ends = read_dump(spark, path).groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()
+    if not ends:
+        return stream
+    last = F.create_map(
+        *[x for r in ends for x in (F.concat_ws("/", F.lit(r.topic), F.lit(str(r.partition))), F.lit(int(r.end)))]
+    )
+    end = F.try_element_at(last, F.concat_ws("/", F.col("topic"), F.col("partition").cast("string")))
+    return stream.where(end.isNull() | (F.col("offset") > end))

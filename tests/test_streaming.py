@@ -179,3 +179,29 @@ def test_dual_feed_stream_matches_batch(spark, sf001, scratch):
                       for r in df.collect())
 
     assert norm(got) == norm(want)
+
+
+def test_stream_from_latest_sees_only_new_records(spark, sf001, scratch):
+    from ledgerline.sources.topics import stream_from
+
+    folder = f"{scratch}/lines"
+    _split(f"{sf001}/line_records.parquet", folder, 3, '"offset"', 0, 2)
+    stream = stream_from(spark, folder, "latest")
+    out = f"{scratch}/out"
+    _split(f"{sf001}/line_records.parquet", folder, 3, '"offset"', 2, 3)
+    q = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ck") \
+        .trigger(availableNow=True).start()
+    _wait(q)
+    got = spark.read.parquet(out)
+    con = duckdb.connect()
+    first = con.execute(
+        f"SELECT \"partition\", max(\"offset\") FROM read_parquet(['{folder}/part-000.parquet', '{folder}/part-001.parquet']) GROUP BY 1"
+    ).fetchall()
+    ends = dict(first)
+    rows = got.select("partition", "offset").collect()
+    assert rows and all(r.offset > ends.get(r.partition, -1) for r in rows)
+    want = con.execute(
+        f"SELECT count(*) FROM read_parquet('{folder}/part-002.parquet') t WHERE \"offset\" > coalesce("
+        + "CASE \"partition\" " + " ".join(f"WHEN {p} THEN {o}" for p, o in ends.items()) + " END, -1)"
+    ).fetchone()[0]
+    assert len(rows) == want
