@@ -205,3 +205,30 @@ def test_stream_from_latest_sees_only_new_records(spark, sf001, scratch):
         + "CASE \"partition\" " + " ".join(f"WHEN {p} THEN {o}" for p, o in ends.items()) + " END, -1)"
     ).fetchone()[0]
     assert len(rows) == want
+
+
+def test_batch_counts_flag_empty_fetches(spark, sf001, scratch):
+    folder = f"{scratch}/feed"
+    _split(f"{sf001}/feed_records.parquet", folder, 3, '"offset"', 0, 3)
+    sink = BatchLog(f"{scratch}/counts", J.BATCH_COUNTS)
+    polls = J.EmptyPolls("counts_probe")
+    spark.streams.addListener(polls)
+    try:
+        q = J.batch_counts_query(spark, folder, sink, f"{scratch}/ck", once=False, max_files=1, name="counts_probe")
+        import time
+
+        deadline = time.time() + 60
+        while sink.commits(spark).count() < 3 and time.time() < deadline:
+            time.sleep(1)
+        time.sleep(3)
+        q.stop()
+    finally:
+        spark.streams.removeListener(polls)
+    rows = sink.rows(spark).collect()
+    total = duckdb.connect().execute(f"SELECT count(*) FROM read_parquet('{folder}/*.parquet')").fetchone()[0]
+    assert sum(r.records for r in rows) == total
+    assert sorted(r.batch_id for r in rows) == [0, 1, 2]
+    assert not any(r.empty for r in rows)
+    # the listener followed the same query; any fetch after the last file found nothing
+    assert polls.last_batch >= 2
+    assert all(e == (b, 0, True) for (b, *_), e in zip(polls.events, polls.events))
