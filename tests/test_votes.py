@@ -64,3 +64,35 @@ def test_reject_reasons(spark):
 def test_changes_and_trace_across_small_buckets(spark, sf001):
     assert_same(V.preference_changes(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_CHANGES_SQL)
     assert_same(V.preference_count_trace(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_COUNT_TRACE_SQL)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# made-up vote values: a few users and choices in mixed case, plus malformed values
+_VALUE = st.one_of(
+    st.builds(lambda u, c: f"{u},{c}", st.sampled_from(["ann", "Bob", "", "cy"]),
+              st.sampled_from(["red", "Blue", "GREEN", "pink", " red", ""])),
+    st.sampled_from(["", ",", "nocomma", "x,red,extra", "dan;blue"]),
+    st.none(),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_VALUE, st.integers(0, 3), st.integers(0, 1)), min_size=1, max_size=25))
+def test_counts_properties(spark, votes):
+    rows = [(p, i, ts, v.encode() if v is not None else None) for i, (v, ts, p) in enumerate(votes)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, ts int, value binary").select(
+        "partition", "offset", F.timestamp_seconds("ts").alias("timestamp"), "value"
+    )
+    valid = V.valid_votes(df)
+    counts = {r.choice: r["count"] for r in V.count_preferences(valid).collect()}
+    users = valid.select("user").distinct().count()
+    assert all(c >= 0 for c in counts.values())
+    assert sum(counts.values()) == users
+    trace = V.count_trace(valid, bucket_rows=3).collect()
+    last = {}
+    for r in sorted(trace, key=lambda r: (r.seq, r.step)):
+        assert r["count"] >= 0
+        last[r.choice] = r["count"]
+    assert last == counts
