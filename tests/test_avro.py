@@ -118,3 +118,16 @@ def test_sql_encoder_rejects_values_out_of_range(spark):
     df = spark.createDataFrame([(5,), (None,), (2**40,)], "n bigint")
     got = [r.v for r in with_body(df, {"n": F.col("n")}, s, "v").collect()]
     assert [bytes(v) if v is not None else None for v in got] == [encode_body({"n": 5}, s), b"\x00", None]
+
+
+@given(st.binary(max_size=40))
+def test_random_bytes_give_a_reason_not_a_crash(buf):
+    schemas = {1: STATS, 11: SPAN}
+    try:
+        decode_framed(buf, schemas)
+    except DecodeError as e:
+        assert e.reason in {"truncated", "bad_magic", "unknown_schema", "malformed", "trailing_bytes"}
+    try:
+        decode_body(buf, SPAN)
+    except DecodeError as e:
+        assert e.reason in {"truncated", "malformed", "trailing_bytes"}

@@ -31,3 +31,26 @@ def test_words_lower_final_sigma(spark):
 
 def test_word_count_matches_sql(spark, sf001):
     assert assert_same(W.word_count(spark, sf001), sf001, W.WORD_COUNT_SQL) > 1000
+
+
+def _java_split(s, d):
+    """String.split with a literal one-character delimiter: trailing empty fields dropped."""
+    if s == "":
+        return [""]
+    parts = s.split(d)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_matches_java_semantics_on_random_strings(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "B", " ", ",", "\t", "é"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = df.select("i", split_fields("s", " ").alias("sp"), split_fields("s", ",").alias("cm")).collect()
+    for r in got:
+        assert r.sp == _java_split(texts[r.i], " ")
+        assert r.cm == _java_split(texts[r.i], ",")
