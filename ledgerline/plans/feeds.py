@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.binary import bytes_to_int, bytes_to_long, decimal_long, long_to_bytes
@@ -315,22 +315,26 @@ def stats_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_stats(typed_stats(spark, tables_dir))
 
 
-def stats_lookup(spark: SparkSession, tables_dir: str, key: str = "4017") -> DataFrame:
-    """Decoded stats history of one key.
+def lookup_stats(spark: SparkSession, tables_dir: str, key: str = "4017") -> tuple[DataFrame, Observation]:
+    """Decoded stats history of one key, and an observation counting its rejects.
 
     The key filter runs on the raw bytes before any payload is decoded.
-    Matching records that do not decode are counted in the observed metric
-    ``rejects`` of the returned DataFrame's plan.
+    Matching records that do not decode are counted in the observation's
+    metric ``rejects`` once the history is computed.
     """
     reg = registry(spark, tables_dir)
+    obs = Observation("stats_lookup")
     df = feed(spark, tables_dir, (STATS,)).where(F.col("key") == F.lit(key.encode("utf-8")))
     dec = decode_framed(df, reg, fields=STATS_FIELDS).observe(
-        "stats_lookup_rejects",
-        F.count_if(F.col("d.reason").isNotNull() & (F.col("d.reason") != TOMBSTONE)).alias("rejects"),
-    )
-    return dec.where(_ok()).select(
-        "partition", "offset", utf8("key").alias("key"), *_fields(STATS_FIELDS)
+        obs, F.count_if(F.col("d.reason").isNotNull() & (F.col("d.reason") != TOMBSTONE)).alias("rejects")
     )
+    history = dec.where(_ok()).select("partition", "offset", utf8("key").alias("key"), *_fields(STATS_FIELDS))
+    return history, obs
+
+
+def stats_lookup(spark: SparkSession, tables_dir: str, key: str = "4017") -> DataFrame:
+    """Decoded stats history of one key (records that do not decode are left out)."""
+    return lookup_stats(spark, tables_dir, key)[0]
 
 
 def republish_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

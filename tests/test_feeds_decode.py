@@ -193,3 +193,11 @@ def test_fanout_rerun_is_a_no_op(spark, sf0001, scratch):
     assert len(runs) == 1
     alerts = spark.read.parquet(f"{scratch}/fan/{runs[0]}/alerts")
     assert alerts.count() == first["alerts"]
+
+
+def test_lookup_counts_rejects(spark, sf001, brute):
+    hist, obs = FD.lookup_stats(spark, sf001, "4017")
+    n = hist.count()
+    keys = {(r["partition"], r["offset"]): r["key"] for r in brute["records"] if r["topic"] == "endpoint-stats"}
+    bad = sum(1 for (t, p, o) in brute["rejects"] if t == "endpoint-stats" and keys[(p, o)] == b"4017")
+    assert n > 0 and obs.get["rejects"] == bad
