@@ -232,3 +232,12 @@ def test_batch_counts_flag_empty_fetches(spark, sf001, scratch):
     # the listener followed the same query; any fetch after the last file found nothing
     assert polls.last_batch >= 2
     assert all(e == (b, 0, True) for (b, *_), e in zip(polls.events, polls.events))
+
+
+def test_word_count_stream_as_topic_records(spark, sf001, scratch):
+    folder = f"{scratch}/lines"
+    _split(f"{sf001}/line_records.parquet", folder, 2, '"offset"', 0, 2)
+    sink = BatchLog(f"{scratch}/records", J.RECORDS)
+    _wait(J.word_count_query(spark, folder, sink, f"{scratch}/ck", max_files=1, as_records=True))
+    got = sink.latest(spark, ["key"])
+    assert_same(got, sf001, words.TABLE_TO_TOPIC_SQL)
