@@ -73,3 +73,25 @@ def read_parquet_ranges(spark: SparkSession, path: str, column: str, num_partiti
         return base
     scans = [base.where(p) for p in key_ranges(column, bounds[0], bounds[1], num_partitions)]
     return reduce(DataFrame.unionByName, scans)
+
+
+def jdbc_key_bounds(
+    spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None
+) -> tuple[int, int] | None:
+    """Smallest and largest key of a database table, asked of the database itself."""
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds", properties=properties or {}
+    ).first()
+    if bounds is None or bounds.lo is None:
+        return None
+    return int(bounds.lo), int(bounds.hi)
+
+
+def read_table_in_ranges(
+    spark: SparkSession, url: str, table: str, column: str, num_partitions: int, properties: dict | None = None
+) -> DataFrame:
+    """Read a whole database table as ``num_partitions`` key-range queries run in parallel."""
+    bounds = jdbc_key_bounds(spark, url, table, column, properties)
+    if bounds is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return read_jdbc_ranges(spark, url, table, column, bounds[0], bounds[1], num_partitions, properties)
