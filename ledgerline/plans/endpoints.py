@@ -170,7 +170,7 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
     spark = spans_df.sparkSession
@@ -213,7 +213,7 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
     )
     model = pipe.fit(feats.where(~F.col("held_out")))
     scored = model.transform(feats.where(F.col("held_out")))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+    auc = binned_auc(scored.select("label", vector_to_array("probability")[1].alias("p")))
     stats = feats.agg(
         F.count_if(~F.col("held_out")).alias("train_rows"),
         F.count_if(F.col("held_out")).alias("test_rows"),
@@ -226,6 +226,28 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
     )
 
 
+def binned_auc(scored: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve of scores ``p`` in [0, 1] against 0/1 ``label``.
+
+    Scores are counted per bin with a grouped aggregate (at most ``bins + 1``
+    rows reach the Spark driver); the area is summed over the bins, a pair
+    in the same bin counting one half.  The error is below one bin's width.
+    """
+    b = F.least(F.floor(F.col("p") * bins), F.lit(bins)).cast("int")
+    rows = scored.groupBy(b.alias("bin")).agg(
+        F.sum(F.col("label")).alias("pos"), F.sum(1 - F.col("label")).alias("neg")
+    ).collect()
+    total_pos = sum(r.pos for r in rows)
+    total_neg = sum(r.neg for r in rows)
+    if not total_pos or not total_neg:
+        return float("nan")
+    area, neg_below = 0.0, 0.0
+    for r in sorted(rows, key=lambda r: r.bin):
+        area += r.pos * (neg_below + 0.5 * r.neg)
+        neg_below += r.neg
+    return area / (total_pos * total_neg)
+
+
 def error_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error model over the span table, with its held-out quality."""
     return train_error_model(spans(spark, tables_dir))

@@ -1,8 +1,5 @@
-import math
 from collections import defaultdict
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import endpoints as EP

@@ -1,7 +1,4 @@
-import json
-
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import feeds as FD
 from tests.oracle import assert_same

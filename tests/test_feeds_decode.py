@@ -5,7 +5,6 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions.avro import DecodeError, decode_body, decode_framed, encode_body, frame, parse_schema
 from ledgerline.plans import feeds as FD

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_fields, words
 from ledgerline.plans import words as W
