@@ -36,6 +36,7 @@ class Kind(NamedTuple):
     """One kind of personal data."""
 
     name: str
+    needs: str  # what every text with a span holds
     pattern: str
     check: Callable[[Column], Column]
     words: str  # nearby words that name the kind
@@ -83,6 +84,7 @@ def _count_between(low: int, high: int) -> Callable[[Column], Column]:
 KINDS = [
     Kind(
         "email",
+        r"@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
         r"\b(?:e?-?mail|contact|write|address|from|to)\b",
@@ -91,6 +93,7 @@ KINDS = [
     ),
     Kind(
         "ip",
+        r"[0-9]\.[0-9]",
         r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         lambda value: F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$")),
         r"\b(?:ip|host|server|client|login|address)\b",
@@ -99,6 +102,7 @@ KINDS = [
     ),
     Kind(
         "card",
+        r"[0-9]{2}|[0-9][ -][0-9]",
         r"[0-9](?:[\x20-]?[0-9]){15,}+",
         lambda value: _count_between(16, 19)(value) & luhn_valid(value),
         r"\b(?:card|credit|debit|visa|master|pay(?:ment)?)\b",
@@ -107,6 +111,7 @@ KINDS = [
     ),
     Kind(
         "phone",
+        r"\+[0-9]",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         _count_between(8, 15),
         r"\b(?:phone|tel|call|mobile|cell|fax|whatsapp)\b",
@@ -115,6 +120,7 @@ KINDS = [
     ),
     Kind(
         "iban",
+        r"[A-Z]{2}[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b",
         mod97_valid,
         r"\b(?:iban|account|bank|transfer)\b",
@@ -123,6 +129,7 @@ KINDS = [
     ),
     Kind(
         "ssn",
+        r"-[0-9]{2}-",
         r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b",
         lambda value: F.lit(True),
         r"\b(?:ssn|social|security|tax)\b",
@@ -151,7 +158,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
             )
             return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.round(score, 2).alias("score"))
 
-        kept = F.transform(F.filter(pattern_spans(whole, kind.pattern), lambda s: kind.check(s["value"])), scored)
+        kept = F.transform(F.filter(pattern_spans(whole, kind.pattern, kind.needs), lambda s: kind.check(s["value"])), scored)
         return kept if kind.always else F.filter(kept, lambda s: s["score"] >= MIN_SCORE)
 
     return docs.withColumn(out, F.concat(*(spans(kind) for kind in KINDS)))

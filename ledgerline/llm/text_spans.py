@@ -17,33 +17,37 @@ CONTEXT_CHARS = 48
 SPANS = "array<struct<start:int,end:int,value:string,part:string,before:string>>"
 
 
-def pattern_spans(text: Column, pattern: str, part: int = 0) -> Column:
+def pattern_spans(text: Column, pattern: str, needs: str, part: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, in order.
 
     Each is (start, end, value, part, before): the match, the given
     capture group of it, and up to ``CONTEXT_CHARS`` of the text between it and
     the match before.  The pattern must not match the
-    empty string.  Empty text has no spans; null text gives null.
+    empty string.  ``needs`` is a cheaper pattern that every text with a match
+    holds; other texts are passed over.  Empty text has no spans; null text gives null.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = hits if part == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(part))
-    between = F.split(text, pattern, -1)
-    rows = F.zip_with(F.arrays_zip(hits.alias("hit"), parts.alias("part")), between, lambda h, gap: F.struct(h.alias("h"), gap.alias("gap")))
+    if part:
+        parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(part))
+        hits = F.zip_with(hits, parts, lambda hit, own: F.struct(hit.alias("value"), own.alias("part")))
+    else:
+        hits = F.transform(hits, lambda hit: F.struct(hit.alias("value"), hit.alias("part")))
+    rows = F.zip_with(hits, F.split(text, pattern, -1), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
 
     def step(acc: Column, row: Column) -> Column:
-        gap, hit = row["gap"], row["h"]["hit"]
+        gap, hit = row["gap"], row["hit"]
         start = acc["pos"] + F.length(gap)
-        end = start + F.length(hit)
+        end = start + F.length(hit["value"])
         span = F.struct(
             start.alias("start"),
             end.alias("end"),
-            hit.alias("value"),
-            row["h"]["part"].alias("part"),
+            hit["value"].alias("value"),
+            hit["part"].alias("part"),
             F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
         )
-        return F.when(hit.isNull(), acc).otherwise(
-            F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-        )
+        following = F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        return F.when(hit.isNull(), acc).otherwise(following)
 
     zero = F.struct(F.lit(0).alias("pos"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(rows, zero, step, lambda acc: acc["spans"])
+    spans = F.aggregate(rows, zero, step, lambda acc: acc["spans"])
+    return F.when(text.rlike(needs), spans).when(text.isNotNull(), F.array().cast(SPANS))
