@@ -50,7 +50,9 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
         choices = votes.groupBy("link").agg(
             F.max_by("shard", "votes").alias("first"), F.max_by("shard", F.when(~_entry(closed, F.col("shard")), F.col("votes"))).alias("second")
         )
-        liked = F.when((F.col("shard") == F.col("first")) | ~_entry(closed, F.col("first")), F.col("first")).otherwise(F.coalesce("second", "shard"))
+        # Where the best choice is closed, rows of closed shards stay and the others take the second.
+        stays = _entry(closed, F.col("shard"))
+        liked = F.when(~_entry(closed, F.col("first")), F.col("first")).when(stays, F.col("shard")).otherwise(F.coalesce("second", "shard"))
         asking = saved(linked.join(choices, "link").select("row", "link", "unit", "shard", liked.alias("liked")), "sharding")
         counts = asking.groupBy("shard", "liked").count().collect()
         wanted = [sum(r["count"] for r in counts if r["liked"] == s != r["shard"]) for s in shards]
