@@ -25,19 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.storage import saved
-from ledgerline.llm.tokens import WordwiseEncoder, tokenizer_file
+from ledgerline.llm.tokens import WordwiseEncoder, vocabulary_file
 from ledgerline.session import table_path
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 20_000
 
-#: Texts encoded at a time; bounds a task's memory together with the longest text.
+#: Texts whose pieces are returned at a time; bounds a task's memory together with the longest text.
 ENCODE_ROWS = 256
 
 
 def token_pieces(
     docs: DataFrame,
-    tokenizer: str | None = None,
+    vocabulary: str | None = None,
     end_id: int = 2,
     max_tokens: int = SEQUENCE_TOKENS,
     doc_id: str = "doc_id",
@@ -45,7 +45,7 @@ def token_pieces(
 ) -> DataFrame:
     """Every document's tokens, closed by ``end_id``, in pieces of at most ``max_tokens``.
 
-    ``tokenizer`` is the path of a tokenizer file, by default one in the
+    ``vocabulary`` is the path of a vocabulary file, by default one in the
     folder that ``TOKENIZER_DIR`` names on the executors.  Rows (doc_id,
     piece, start, length, ids): ``ids`` holds little-endian unsigned 32-bit
     numbers.  A null text is an empty one, and has ``end_id``
@@ -55,13 +55,13 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer or tokenizer_file())
+        encoder = WordwiseEncoder(vocabulary or vocabulary_file())
         for whole in batches:
             for at in range(0, whole.num_rows, ENCODE_ROWS):
                 batch = whole.slice(at, ENCODE_ROWS)
                 rows, piece, start, length, ids = [], [], [], [], []
-                for i, packed in enumerate(encoder.encode(batch.column(1).to_pylist())):
-                    packed += end
+                for i, text in enumerate(batch.column(1).to_pylist()):
+                    packed = encoder.encode(text) + end
                     total = len(packed) // 4
                     cuts = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -137,9 +137,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     return packed.unionByName(full.withColumns({"sequence_id": -1 - number, "offset": F.lit(0).cast("long")}))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Packed token pieces of ``docs`` (doc_id, text), ids included: see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(token_pieces(docs, tokenizer, end_id, max_tokens), max_tokens)
+    return pack_pieces(token_pieces(docs, vocabulary, end_id, max_tokens), max_tokens)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

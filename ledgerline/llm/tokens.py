@@ -1,52 +1,56 @@
-"""Token ids of whole texts under a byte-level BPE tokenizer file."""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 
 import numpy as np
 
 #: Words whose ids an encoder remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
-#: Texts are cut before a space that a visible character follows.  The
-#: tokenizer's own split always starts a new part there, so the ids of the
-#: parts, joined, are the ids of the text.
+#: How these vocabularies split texts into parts before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Texts are cut before a space that a visible character follows.  PATTERN
+#: always starts a new part there, so the ids of the parts, joined, are the
+#: ids of the text.
 _BREAK = re.compile(r" (?=\S)")
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
-    """Path of a tokenizer file, by default in the folder that ``TOKENIZER_DIR`` names."""
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:
+    """Path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word, each word once, with the ids the tokenizer gives the whole text.
+    """Encodes texts word by word, each word once, with the ids of the whole text.
 
-    Strings of special tokens within a text count as ordinary text.  Made
-    for byte-level BPE files that split words like GPT-2's.
+    ``path`` is a file of base64 tokens and their ranks.  Strings of special
+    tokens within a text count as ordinary text.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words: dict[str, bytes] = {}
 
-    def _packed(self, parts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def _packed(self, part: str) -> bytes:
+        return np.array(self._encode(part), "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; null and empty texts have none."""
-        parts = [_BREAK.split(text or "") for text in texts]
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words = {}
+    def encode(self, text: str | None) -> bytes:
+        """Ids of the text as little-endian unsigned 32-bit numbers; null and empty texts have none."""
+        first, *parts = _BREAK.split(text or "")
         words = self._words
-        new = list({word for part in parts for word in part[1:]}.difference(words))
-        words.update(zip(new, self._packed([f" {word}" for word in new])))
-        firsts = self._packed([part[0] for part in parts])
-        return [first + b"".join(map(words.__getitem__, part[1:])) for first, part in zip(firsts, parts)]
+        new = set(parts).difference(words)
+        if len(words) + len(new) > REMEMBERED_WORDS:
+            words.clear()
+            new = set(parts)
+        for word in new:
+            words[word] = self._packed(f" {word}")
+        return self._packed(first) + b"".join(map(words.__getitem__, parts))

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerline.llm import packing as P
-from ledgerline.llm.tokens import WordwiseEncoder, tokenizer_file
+from ledgerline.llm.tokens import WordwiseEncoder, vocabulary_file
 
 # Invented texts.
 ODD = [
@@ -19,7 +19,7 @@ ODD = [
 
 
 def tokenizer():
-    t = Tokenizer.from_file(tokenizer_file())
+    t = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
     t.encode_special_tokens = True
     return t
 
@@ -28,8 +28,9 @@ def test_wordwise_ids_are_the_ids_of_the_whole_text():
     rng = random.Random(3)
     texts = ODD + ["".join(rng.choice(" \n\tab'c1.é \x1c ") for _ in range(rng.randrange(60))) for _ in range(500)]
     whole = tokenizer()
-    got = WordwiseEncoder(tokenizer_file()).encode(texts)
-    for text, ids in zip(texts, got):
+    encoder = WordwiseEncoder(vocabulary_file())
+    for text in texts:
+        ids = encoder.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
