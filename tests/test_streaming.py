@@ -1,10 +1,13 @@
+import datetime as dt
 import os
+import random
 
 import duckdb
 from pyspark.sql import functions as F
 
 from ledgerline.plans import feeds, keywords, votes, words
 from ledgerline.sinks.batch_log import BatchLog
+from ledgerline.sources.topics import ENVELOPE
 from ledgerline.streaming import jobs as J
 from tests.oracle import assert_same
 
@@ -101,6 +104,29 @@ def test_preference_stream_matches_batch_with_zeros(spark, sf001, scratch):
     assert sink.rows(spark).where("count < 0").count() == 0
 
 
+def test_preference_stream_equals_batch_however_votes_are_cut(spark, scratch):
+    # made-up votes: few users who change their minds often, cut into random micro-batches
+    rng = random.Random(12)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    for trial, colours in enumerate((["green"], ["red", "blue"], ["green", "blue", "red"])):
+        rows = [
+            (None, f"u{rng.randrange(3)},{rng.choice(colours)}".encode(), "choice-input", i % 2, i, t0 + dt.timedelta(seconds=rng.randrange(40)), 0)
+            for i in range(rng.choice([2, 9, 25]))
+        ]
+        folder, base = f"{scratch}/votes{trial}", f"{scratch}/run{trial}"
+        whole = spark.createDataFrame(rows, ENVELOPE)
+        at = 0
+        while at < len(rows):
+            upto = at + rng.choice([1, 2, 7])
+            spark.createDataFrame(rows[at:upto], ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+            at = upto
+        sink = BatchLog(f"{base}/counts", "choice string, count bigint")
+        _wait(J.user_choice_query(spark, folder, f"{base}/topic", f"{base}/ck1", max_files=1))
+        _wait(J.preference_count_query(spark, f"{base}/topic", sink, f"{base}/ck2"))
+        want = votes.count_preferences(votes.valid_votes(whole))
+        assert sorted(map(tuple, sink.latest(spark, ["choice"]).collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_keyword_stream_matches_asof_batch(spark, sf001, scratch):
     sink = BatchLog(f"{scratch}/counts", J.COUNTS)
     lines_dir, kw_dir, ck = f"{scratch}/lines", f"{scratch}/kw", f"{scratch}/ck"
@@ -231,7 +257,7 @@ def test_batch_counts_flag_empty_fetches(spark, sf001, scratch):
     assert not any(r.empty for r in rows)
     # the listener followed the same query; any fetch after the last file found nothing
     assert polls.last_batch >= 2
-    assert all(e == (b, 0, True) for (b, *_), e in zip(polls.events, polls.events))
+    assert all(0 <= batch <= polls.last_batch and (records, empty) == (0, True) for batch, records, empty in polls.events)
 
 
 def test_word_count_stream_as_topic_records(spark, sf001, scratch):
