@@ -16,7 +16,7 @@ from ledgerline.plans import feeds
 from ledgerline.plans.feeds import stats_latest
 from ledgerline.plans.spans import BANDS, baselines, hourly_alerts, is_error, spans, usable
 from ledgerline.operators.graph import components
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import ensure_checkpoint_dir, run_folder
 
 QUANTILES = (0.50, 0.95, 0.99)
 
@@ -163,12 +163,14 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
     Spans with a known flag (0 or 1) are split by a hash of span_id into
     training and held-out rows.  Features: method (normalised case and
     spaces), log duration with a missing-value flag, and the training error
-    rates of the span's endpoint and host (aggregated tables joined back).
-    A logistic regression is fit on the training rows.  Returns one row:
-    rows in each part, held-out AUC and accuracy, and the accuracy of always
-    answering the majority class.
+    rates of the span's endpoint and host.  A training row's rates leave out
+    the fifth of the training rows that it belongs to, so its own label is
+    never among its features.  A logistic regression is fit on the training
+    rows and stored under ``spark.checkpoint.dir``; the stored model scores the
+    held-out rows.  Returns one row: rows in each part, held-out AUC and
+    accuracy, and the accuracy of always answering the majority class.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -180,22 +182,26 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
         F.col("error_occurred").cast("double").alias("label"),
     )
     held = F.pmod(F.xxhash64("span_id", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
-    df = df.withColumn("held_out", held)
+    fold = F.when(~held, F.pmod(F.xxhash64("span_id", F.lit(seed + 1)), F.lit(5)))
+    df = df.withColumns({"held_out": held, "fold": fold})
     train = df.where(~F.col("held_out"))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
 
-    def rate(key):
-        r = train.groupBy(key).agg(F.sum("label").alias(f"{key}_err"), F.count(F.lit(1)).alias(f"{key}_n"))
+    def with_rate(rows, key):
+        by_fold = train.groupBy(key, "fold").agg(F.sum("label").alias("_e"), F.count(F.lit(1)).alias("_n"))
+        whole = by_fold.groupBy(key).agg(F.sum("_e").alias("_all_e"), F.sum("_n").alias("_all_n"))
+        left = [F.coalesce(all_, F.lit(0)) - F.coalesce(own, F.lit(0)) for all_, own in (("_all_e", "_e"), ("_all_n", "_n"))]
         # smoothed toward the overall rate, so rare keys do not look certain
-        return r.select(key, ((F.col(f"{key}_err") + 10 * prior) / (F.col(f"{key}_n") + 10)).alias(f"{key}_rate"))
+        rate = (left[0] + 10 * prior) / (left[1] + 10)
+        joined = rows.join(whole, key, "left").join(by_fold, [key, "fold"], "left")
+        return joined.withColumn(f"{key}_rate", rate).drop("_e", "_n", "_all_e", "_all_n")
 
     feats = (
-        df.join(rate("endpoint_id"), "endpoint_id", "left")
-        .join(rate("host_id"), "host_id", "left")
+        with_rate(with_rate(df, "endpoint_id"), "host_id")
         .select(
             "label", "held_out", "method",
-            F.coalesce("endpoint_id_rate", F.lit(prior)).alias("endpoint_rate"),
-            F.coalesce("host_id_rate", F.lit(prior)).alias("host_rate"),
+            F.col("endpoint_id_rate").alias("endpoint_rate"),
+            F.col("host_id_rate").alias("host_rate"),
             F.when(usable(), F.log1p("duration")).otherwise(0.0).alias("log_duration"),
             F.when(usable(), 0.0).otherwise(1.0).alias("duration_missing"),
         )
@@ -211,8 +217,11 @@ def train_error_model(spans_df: DataFrame, test_share: float = 0.2, seed: int =
             LogisticRegression(maxIter=50, regParam=0.001),
         ]
     )
-    model = pipe.fit(feats.where(~F.col("held_out")))
-    scored = model.transform(feats.where(F.col("held_out")))
+    # A fitted model holds its training summary, and with it the session, which
+    # cannot be sent to tasks once it has observed a metric.  The stored one does not.
+    path = f"{run_folder(spark, 'error_model')}/model"
+    pipe.fit(feats.where(~F.col("held_out"))).write().save(path)
+    scored = PipelineModel.load(path).transform(feats.where(F.col("held_out")))
     auc = binned_auc(scored.select("label", vector_to_array("probability")[1].alias("p")))
     stats = feats.agg(
         F.count_if(~F.col("held_out")).alias("train_rows"),

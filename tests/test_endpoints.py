@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerline.plans import endpoints as EP
@@ -133,6 +134,9 @@ def test_classifier_learns_a_planted_signal(spark):
     df = spark.createDataFrame(
         rows, "span_id bigint, endpoint_id int, host_id int, method string, duration int, error_occurred int"
     )
+    # a session that has observed a metric can still score with a fitted model
+    seen = Observation()
+    assert df.observe(seen, F.count(F.lit(1)).alias("n")).count() == seen.get["n"] == len(rows)
     r = EP.train_error_model(df).first()
     assert r.test_auc > 0.8
     assert r.test_accuracy > r.majority_accuracy
