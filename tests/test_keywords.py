@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.changelog import decoded_changes, latest_values, merge_snapshot, table_updates
+from ledgerline.operators.changelog import decoded_changes, latest_values, live_rows, merge_snapshot, snapshot, table_updates
 from ledgerline.plans import keywords as K
 from tests.oracle import assert_same
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_keyword_jobs_match_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql) > 0
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -53,17 +53,26 @@ def test_previous_values_across_small_buckets(spark):
 
 def test_merge_twice_is_a_no_op(spark):
     ch = _changes(spark, CHANGELOG)
-    snap = latest_values(ch.where("offset < 3"))
+    snap = snapshot(ch.where("offset < 3"))
     batch = ch.where("offset >= 3")
     once = merge_snapshot(snap, batch)
     twice = merge_snapshot(once, batch)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert {(r.key, r.value) for r in once.collect()} == {("a", "3"), ("c", "4")}
+    assert set(map(tuple, once.collect())) == set(map(tuple, twice.collect()))
+    assert {(r.key, r.value) for r in live_rows(once).collect()} == {("a", "3"), ("c", "4")}
+
+
+def test_merging_an_earlier_batch_again_does_not_bring_keys_back(spark):
+    ch = _changes(spark, [(0, "a", "1"), (1, "a", None), (2, "b", "2"), (3, "b", "3")])
+    batches = [ch.where(f"offset = {i}") for i in range(4)]
+    stored = snapshot(ch.limit(0))
+    for i in (0, 1, 0, 2, 3, 2, 1, 0):
+        stored = merge_snapshot(stored, batches[i])
+    assert [tuple(r) for r in live_rows(stored).collect()] == [("b", "3", 0, 3)]
 
 
 def test_presence_intervals_match_sql(spark, sf001, odd):
     for d in (sf001, odd):
-        assert_same(K.keyword_presence_intervals(spark, d), d, K.KEYWORD_PRESENCE_INTERVALS_SQL) > 0
+        assert assert_same(K.keyword_presence_intervals(spark, d), d, K.KEYWORD_PRESENCE_INTERVALS_SQL) > 0
 
 
 def test_presence_intervals_merge_repeated_sets(spark):
