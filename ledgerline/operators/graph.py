@@ -51,12 +51,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(own))
 
 
-def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node on an edge: root is the smallest node of its component."""
     ensure_checkpoint_dir(edges.sparkSession)
     cur = _canonical(edges.select(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b")))
     cur = cur.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(cur)).checkpoint(eager=True)
         diff = nxt.withColumn("_n", F.lit(True)).join(cur.withColumn("_c", F.lit(True)), ["a", "b"], "full")
         same = diff.where(F.col("_n").isNull() | F.col("_c").isNull()).limit(1).count() == 0
@@ -68,4 +68,3 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             return roots.select(F.col("a").alias("node"), "root").unionByName(
                 tops.select(F.col("a").alias("node"), F.col("a").alias("root"))
             )
-    raise RuntimeError(f"components not settled after {max_rounds} rounds")

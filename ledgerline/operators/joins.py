@@ -1,12 +1,11 @@
 """Joining a keyed stream of records with a table read from a changelog.
 
-Three forms:
+Two forms:
 
 * ``join_snapshot`` matches records to the table as it finally stands
   (a fixed snapshot).  When only the records are kept it is a semi-join.
-* ``join_replicated`` is the same join with the table copied to every task
-  (a broadcast), used only when the table is proven small: its row count is
-  checked first, and a larger table is joined by shuffle instead.
+  Spark copies the table to every task when its measured size is below
+  ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
 * ``join_asof`` matches each record to the table as it stood at the record's
   time; later table changes never revise earlier matches.
 """
@@ -16,9 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest table copied to every task by ``join_replicated``.
-MAX_REPLICATED_ROWS = 1_000_000
-
 
 def join_snapshot(records: DataFrame, table: DataFrame, on: str, keep_table_columns: bool = False) -> DataFrame:
     """Records whose key is in the table; with ``keep_table_columns`` the table's columns too.
@@ -29,18 +25,6 @@ def join_snapshot(records: DataFrame, table: DataFrame, on: str, keep_table_colu
     return records.join(table, on, "inner" if keep_table_columns else "left_semi")
 
 
-def join_replicated(
-    records: DataFrame, table: DataFrame, on: str, how: str = "inner", max_rows: int = MAX_REPLICATED_ROWS
-) -> DataFrame:
-    """Join with the table broadcast to every task when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the table; beyond the
-    bound the join is left to the planner (shuffle, with skew splitting).
-    """
-    small = table.limit(max_rows + 1).count() <= max_rows
-    return records.join(F.broadcast(table) if small else table, on, how)
-
-
 def presence_steps(changes: DataFrame, key: str, time: str, order: list[str], value: str) -> DataFrame:
     """Per key, the times at which the table's value changes, with the new value.
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.binary import bytes_to_int, bytes_to_long, decimal_long, long_to_bytes
 from ledgerline.functions.text import control_trim, utf8, utf8_strict
 from ledgerline.functions.time import local_datetime, utc_date
-from ledgerline.operators.joins import join_replicated
 from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, with_decoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
@@ -284,7 +283,7 @@ def schema_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     schemas = read_schema_table(spark, table_path(tables_dir, SCHEMAS)).select(
         F.col("id").alias("schema_id"), "subject", "version"
     )
-    return join_replicated(usage, schemas, "schema_id", "left").select(
+    return usage.join(schemas, "schema_id", "left").select(
         "topic", "schema_id", "subject", "version", "records", "first_seen", "last_seen"
     )
 

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import epoch_millis, floor_time, utc_date
-from ledgerline.operators.joins import join_replicated
 from ledgerline.operators.payloads import with_encoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
@@ -220,7 +219,7 @@ def committed_exports(spark: SparkSession, state_dir: str) -> DataFrame:
     runs = spark.read.schema(EXPORT_SCHEMA + ", run string").parquet(f"{state_dir}/runs")
     marks = spark.read.parquet(f"{state_dir}/marks").select("run")
     return (
-        join_replicated(runs, marks, "run", "left_semi")
+        runs.join(marks, "run", "left_semi")
         .where(F.col("outcome") == "published")
         .select("span_id", "key", "value")
     )

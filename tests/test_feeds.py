@@ -11,9 +11,9 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_feed_jobs_match_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql) > 0
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_feed_jobs_on_odd_rows(spark, odd, name, job, sql):
-    assert_same(job(spark, odd), odd, sql) > 0
+    assert assert_same(job(spark, odd), odd, sql) > 0

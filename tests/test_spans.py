@@ -19,12 +19,12 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_span_jobs_match_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql, places=6) > 0
+    assert assert_same(job(spark, sf001), sf001, sql, places=6) > 0
 
 
 @pytest.mark.parametrize("name,job,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
 def test_span_jobs_on_odd_rows(spark, odd, name, job, sql):
-    assert_same(job(spark, odd), odd, sql, places=6) > 0
+    assert assert_same(job(spark, odd), odd, sql, places=6) > 0
 
 
 def _table_prefix(spark, src, dst, upto):

@@ -16,12 +16,12 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_vote_jobs_match_sql(spark, sf001, name, job, sql):
-    assert_same(job(spark, sf001), sf001, sql) > 0
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_vote_jobs_on_odd_rows(spark, odd, name, job, sql):
-    assert_same(job(spark, odd), odd, sql) > 0
+    assert assert_same(job(spark, odd), odd, sql) > 0
 
 
 # Made-up votes for the test, in order (users and choices are invented).
