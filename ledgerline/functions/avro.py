@@ -14,8 +14,8 @@ index then the branch value.  Decoding reports why a body cannot be read:
 (a bad union index, a negative length, invalid UTF-8, an over-long varint)
 or ``trailing_bytes`` (bytes remain after the last field).
 
-These functions work on one Python value at a time; the DataFrame jobs call
-them from Arrow-batched UDFs on the executors (see ``ledgerline.operators.payloads``).
+These functions work on one record at a time, for callers that hold one; the
+DataFrame jobs decode and encode whole batches (``ledgerline.functions.avro_batch``).
 """
 
 from __future__ import annotations

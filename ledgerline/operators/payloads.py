@@ -1,22 +1,26 @@
 """Decoding and encoding Avro payload columns on the executors.
 
-The Avro codec in ``ledgerline.functions.avro`` runs inside Arrow-batched
-UDFs: Spark ships whole column batches to the Python workers, the codec turns
-each payload into a row of typed values, and the result comes back as one
-struct column.  Everything around the codec (topic filters, key filters,
-deduplication, joins, aggregates) stays in Spark's own operators, so filters
-placed before the decode step are applied before any payload is touched.
+The codec in ``ledgerline.functions.avro_batch`` runs inside Arrow UDFs: Spark
+ships column batches to the Python workers, the codec reads each field from
+all payloads of a batch at once, and the result comes back as one struct
+column.  Everything around the codec (topic filters, key filters,
+deduplication, joins, aggregates, JSON text) stays in Spark's own operators, so
+filters placed before the decode step are applied before any payload is
+touched.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.avro import AvroRecord, DecodeError, decode_body, decode_framed, encode_body, to_json
+from ledgerline.functions import avro_batch
+from ledgerline.functions.avro import AvroRecord
 from ledgerline.functions.avro_sql import with_body
 
 
@@ -30,8 +34,6 @@ class OutField:
     name: str
     spark_type: str
     default: object = None
-    # the writer field it reads, when that differs from ``name``
-    source: str | None = None
 
 
 _ARROW = {
@@ -43,82 +45,83 @@ _ARROW = {
     "boolean": pa.bool_(),
     "binary": pa.binary(),
 }
+_AVRO_TO_SPARK = {"int": "int", "long": "bigint", "double": "double", "float": "float", "boolean": "boolean",
+                  "string": "string", "bytes": "string", "null": "string"}
 
 TOMBSTONE = "tombstone"
 
 
-def _coerce(spark_type: str, v):
-    if v is None:
-        return None
-    if spark_type in ("int", "bigint"):
-        return int(v) if isinstance(v, (int, bool)) else None
-    if spark_type in ("double", "float"):
-        return float(v)
-    if spark_type == "boolean":
-        return bool(v)
-    if spark_type == "string":
-        return v if isinstance(v, str) else str(v)
-    return v
+def _json_column(name: str, spark_type: str) -> str:
+    """The hidden column that carries a writer field of one type to the JSON step."""
+    return f"_{spark_type}_{name}"
 
 
-def decoded(
-    value: Column | str,
+def with_decoded(
+    df: DataFrame,
+    value: str,
+    out: str,
     *,
     writers: dict[int, AvroRecord] | None = None,
     bare: AvroRecord | None = None,
     fields: tuple[OutField, ...] = (),
     with_json: bool = False,
-) -> Column:
-    """Decode a payload column into ``struct<reason, schema_id, record, fields...>``.
+) -> DataFrame:
+    """Add column ``out``: ``struct<reason, schema_id, record, fields...>`` of the payload column ``value``.
 
     Give ``writers`` (schema id to writer schema) for framed payloads, or
     ``bare`` for bodies that start at byte 0.  ``reason`` is null for a
     decoded payload, ``tombstone`` for a null payload, and otherwise the
     first problem found: ``truncated``, ``bad_magic``, ``unknown_schema``,
-    ``malformed`` or ``trailing_bytes``.  ``record`` is the decoded record
-    as JSON text (when ``with_json``).
+    ``malformed`` or ``trailing_bytes``.  With ``with_json``, ``record`` is the
+    decoded record as JSON text: every writer field, nulls included, in writer
+    order.
     """
     if (writers is None) == (bare is None):
         raise ValueError("give exactly one of writers= or bare=")
-    out_names = ["reason", "schema_id", "record"] + [f.name for f in fields]
-    out_types = [pa.string(), pa.int32(), pa.string()] + [_ARROW[f.spark_type] for f in fields]
-    ddl = ", ".join(
-        ["reason: string", "schema_id: int", "record: string"] + [f"`{f.name}`: {f.spark_type}" for f in fields]
-    )
-    writer_map = dict(writers) if writers is not None else None
+    schemas = {None: bare} if writers is None else dict(writers)
+    carried = {(f.name, _AVRO_TO_SPARK[f.value_type]) for s in schemas.values() for f in s.fields} if with_json else set()
+    columns = [(f.name, f.name, f.spark_type) for f in fields]
+    columns += [(_json_column(*c), *c) for c in sorted(carried)]
+    defaults = {f.name: f.default for f in fields if f.default is not None}
 
     def run(values: pa.Array) -> pa.Array:
-        cols: list[list] = [[] for _ in out_names]
-        for buf in values.to_pylist():
-            reason = sid = text = None
-            rec = None
-            if buf is None:
-                reason = TOMBSTONE
-            else:
-                try:
-                    if writer_map is not None:
-                        sid, rec = decode_framed(buf, writer_map)
-                    else:
-                        rec = decode_body(buf, bare)
-                except DecodeError as e:
-                    reason = e.reason
-            if rec is not None and with_json:
-                text = to_json(rec)
-            cols[0].append(reason)
-            cols[1].append(sid)
-            cols[2].append(text)
-            for i, f in enumerate(fields):
-                if rec is None:
-                    cols[3 + i].append(None)
-                else:
-                    cols[3 + i].append(_coerce(f.spark_type, rec.get(f.source or f.name, f.default)))
-        arrays = [pa.array(c, type=t) for c, t in zip(cols, out_types)]
-        return pa.StructArray.from_arrays(arrays, names=out_names)
-
+        cursors = avro_batch.Cursors(values)
+        found = defaultdict(list)
+        ids = np.zeros(len(values), np.int32) if writers is None else avro_batch.read_headers(cursors)
+        rows = cursors.readable()
+        for schema_id in [None] if writers is None else np.unique(ids[rows]).tolist():
+            own = rows if schema_id is None else rows[ids[rows] == schema_id]
+            schema = schemas.get(schema_id)
+            if schema is None:
+                cursors.reason[own] = avro_batch.UNKNOWN_SCHEMA
+                continue
+            read = avro_batch.read_record(cursors, own, schema)
+            for out_name, name, spark_type in columns:
+                if name in read and (out_name == name or _AVRO_TO_SPARK[schema.field(name).value_type] == spark_type):
+                    found[out_name] += read[name]
+                elif out_name == name and name in defaults:
+                    found[out_name].append((own, pa.repeat(pa.scalar(defaults[name], _ARROW[spark_type]), len(own))))
+        good = cursors.reason == 0
+        reasons = pa.array(avro_batch.REASONS, pa.string()).take(pa.array(cursors.reason))
+        arrays = [avro_batch.gathered(found[name], good, _ARROW[spark_type]) for name, _, spark_type in columns]
+        schema_ids = pa.array(ids, mask=~good) if writers is not None else pa.nulls(len(ids), pa.int32())
+        return pa.StructArray.from_arrays([reasons, schema_ids, *arrays], ["reason", "schema_id", *(c[0] for c in columns)])
+
+    ddl = ", ".join(["reason: string", "schema_id: int", *(f"`{name}`: {spark_type}" for name, _, spark_type in columns)])
     # Marked nondeterministic so the optimizer never copies the decode step
     # into a filter pushed below a shuffle: each payload is decoded once.
-    udf = F.arrow_udf(run, f"struct<{ddl}>").asNondeterministic()
-    return udf(F.col(value) if isinstance(value, str) else value)
+    staged = df.withColumn(out, F.arrow_udf(run, f"struct<{ddl}>").asNondeterministic()(F.col(value)))
+    d = F.col(out)
+    record = F.lit(None).cast("string")
+    if with_json:
+        for schema_id, schema in schemas.items():
+            own = F.struct(*(d[_json_column(f.name, _AVRO_TO_SPARK[f.value_type])].alias(f.name) for f in schema.fields))
+            is_own = d["reason"].isNull() if schema_id is None else d["schema_id"] == schema_id
+            record = F.when(is_own, F.to_json(own, {"ignoreNullFields": "false"})).otherwise(record)
+    return staged.withColumn(
+        out,
+        F.struct(d["reason"].alias("reason"), d["schema_id"].alias("schema_id"), record.alias("record"), *(d[f.name].alias(f.name) for f in fields)),
+    )
 
 
 def encoded(record: Column, schema: AvroRecord, schema_id: int | None = None) -> Column:
@@ -130,20 +133,8 @@ def encoded(record: Column, schema: AvroRecord, schema_id: int | None = None) ->
     the schema gives null.
     """
     header = b"\x00" + int(schema_id).to_bytes(4, "big", signed=True) if schema_id is not None else b""
-
-    def run(rows: pa.Array) -> pa.Array:
-        out = []
-        for row in rows.to_pylist():
-            if row is None:
-                out.append(None)
-                continue
-            try:
-                out.append(header + encode_body(row, schema))
-            except ValueError:
-                out.append(None)
-        return pa.array(out, type=pa.binary())
-
-    return F.arrow_udf(run, "binary").asNondeterministic()(record)
+    udf = F.arrow_udf(lambda rows: avro_batch.encode_records(rows, schema, header), "binary")
+    return udf.asNondeterministic()(record)
 
 
 def with_encoded(
@@ -152,65 +143,10 @@ def with_encoded(
     """Add column ``out``: the named columns encoded as Avro bodies under ``schema``.
 
     Integer, boolean and text schemas are encoded by built-in expressions
-    (JVM-side, code-generated); others by the Python codec in an Arrow UDF.
+    (JVM-side, code-generated); others by the batch codec in an Arrow UDF.
     Either way a row whose values do not fit the schema gives null.
     """
     encoded_df = with_body(df, {n: F.col(n) for n in names}, schema, out, schema_id)
     if encoded_df is not None:
         return encoded_df
     return df.withColumn(out, encoded(F.struct(*names), schema, schema_id))
-
-
-_AVRO_TO_SPARK = {"int": "int", "long": "bigint", "double": "double", "float": "float", "boolean": "boolean",
-                  "string": "string"}
-
-
-def with_decoded(
-    df: DataFrame,
-    value: str,
-    out: str,
-    *,
-    writers: dict[int, AvroRecord] | None = None,
-    bare: AvroRecord | None = None,
-    fields: tuple[OutField, ...] = (),
-    with_json: bool = False,
-) -> DataFrame:
-    """Add column ``out``: the payload column ``value`` decoded (see ``decoded``).
-
-    With ``with_json`` the decoded record's JSON text (every writer field,
-    nulls included, in writer order) is built by Spark's ``to_json`` from
-    the writer's own fields, chosen by schema id, instead of in Python; the
-    Python step then only decodes.  Schemas whose fields do not map to
-    Spark types (bytes, or one name with two types) keep the Python JSON.
-    """
-    schemas = dict(writers) if writers is not None else {None: bare}
-    kinds: dict[str, str] = {}
-    jvm_json = with_json
-    for sch in schemas.values():
-        for f in sch.fields:
-            k = f.value_type
-            if k not in _AVRO_TO_SPARK or kinds.setdefault(f.name, k) != k:
-                jvm_json = False
-    if not jvm_json:
-        return df.withColumn(out, decoded(value, writers=writers, bare=bare, fields=fields, with_json=with_json))
-    hidden = tuple(OutField(f"_w_{n}", _AVRO_TO_SPARK[k], source=n) for n, k in kinds.items())
-    raw = decoded(value, writers=writers, bare=bare, fields=fields + hidden, with_json=False)
-    staged = df.withColumn(out, raw)
-    d = F.col(out)
-
-    def json_of(sch: AvroRecord) -> Column:
-        return F.to_json(F.struct(*[d[f"_w_{f.name}"].alias(f.name) for f in sch.fields]), {"ignoreNullFields": "false"})
-
-    if writers is not None:
-        record = None
-        for sid, sch in schemas.items():
-            branch = json_of(sch)
-            record = F.when(d["schema_id"] == sid, branch) if record is None else record.when(d["schema_id"] == sid, branch)
-    else:
-        record = json_of(bare)
-    record = F.when(d["reason"].isNull(), record)
-    return staged.withColumn(
-        out,
-        F.struct(d["reason"].alias("reason"), d["schema_id"].alias("schema_id"), record.alias("record"),
-                 *[d[f.name].alias(f.name) for f in fields]),
-    )

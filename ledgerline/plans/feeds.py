@@ -24,7 +24,7 @@ from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, with_dec
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.registry import Registry, load_registry, read_schema_table
-from ledgerline.sources.topics import from_position, records
+from ledgerline.sources.topics import from_position, read_dump, records
 
 FEED = "feed_records"
 SCHEMAS = "schema_registry"
@@ -80,8 +80,21 @@ def feed(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] | None =
     return df if topics is None else df.where(F.col("topic").isin(*topics))
 
 
+def header_id() -> Column:
+    """Schema id of a framed payload, null where it has no header."""
+    framed = (F.length("value") >= 5) & (F.substring("value", 1, 1) == F.lit(b"\x00"))
+    return F.when(framed, bytes_to_int(F.substring("value", 2, 4)))
+
+
 def registry(spark: SparkSession, tables_dir: str) -> Registry:
-    return load_registry(spark, table_path(tables_dir, SCHEMAS))
+    """The schemas that the feed's payloads name in their headers, and the latest of the stats subjects.
+
+    The ids are found in one pass over the headers, summed up where they are
+    read.
+    """
+    framed = read_dump(spark, table_path(tables_dir, FEED)).where(F.col("topic").isin(*FRAMED_TOPICS))
+    used = framed.select(header_id().alias("id")).distinct()
+    return load_registry(spark, table_path(tables_dir, SCHEMAS), used, (STATS_SUBJECT, RAW_STATS_SUBJECT))
 
 
 def decode_framed(df: DataFrame, reg: Registry, fields=(), with_json=False) -> DataFrame:
@@ -128,9 +141,8 @@ def framed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     schemas = read_schema_table(spark, table_path(tables_dir, SCHEMAS)).select(
         F.col("id").alias("schema_id"), "subject", "version"
     )
-    # The schema table is bounded (checked when loaded), so it is broadcast.
     return dec.select("topic", "partition", "offset", F.col("d.schema_id").alias("schema_id"), F.col("d.record").alias("record")).join(
-        F.broadcast(schemas), "schema_id", "left"
+        schemas, "schema_id", "left"
     ).select("topic", "partition", "offset", "schema_id", "subject", "version", "record")
 
 
@@ -272,10 +284,8 @@ def schema_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the 5-byte header is read (built-in expressions, no decoding).
     """
-    df = feed(spark, tables_dir, FRAMED_TOPICS).where(
-        (F.length("value") >= 5) & (F.substring("value", 1, 1) == F.lit(b"\x00"))
-    )
-    usage = df.groupBy("topic", bytes_to_int(F.substring("value", 2, 4)).alias("schema_id")).agg(
+    df = feed(spark, tables_dir, FRAMED_TOPICS).withColumn("schema_id", header_id()).where("schema_id is not null")
+    usage = df.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
@@ -387,15 +397,21 @@ TARGETS = ("spans", "stats", "alerts", "stats_raw", "rejects", "tombstones")
 
 
 def route(spark: SparkSession, tables_dir: str, reg: Registry) -> DataFrame:
-    """Every distinct feed record with its target table and decoded fields."""
+    """Every distinct feed record with its target table and decoded fields.
+
+    Records of a topic without a table of its own are rejects.
+    """
     all_fields = {f.name: f for f in SPAN_FIELDS + STATS_FIELDS + ALERT_FIELDS}
     fields = tuple(all_fields.values())
-    framed = decode_framed(feed(spark, tables_dir, FRAMED_TOPICS), reg, fields=fields, with_json=True)
+    is_raw = F.col("topic").eqNullSafe(STATS_RAW)
+    framed = decode_framed(feed(spark, tables_dir).where(~is_raw), reg, fields=fields, with_json=True)
     raw = decode_raw(feed(spark, tables_dir, (STATS_RAW,)), reg, fields=fields, with_json=True)
     both = framed.unionByName(raw)
     reason = F.col("d.reason")
+    known = F.coalesce(F.col("topic").isin(*FRAMED_TOPICS, STATS_RAW), F.lit(False))
     target = (
-        F.when(reason == TOMBSTONE, "tombstones")
+        F.when(~known, "rejects")
+        .when(reason == TOMBSTONE, "tombstones")
         .when(reason.isNotNull(), "rejects")
         .when((F.col("topic") == ALERTS) & F.col("key").isNull(), "rejects")
         .when(F.col("topic") == SPANS, "spans")
@@ -404,7 +420,7 @@ def route(spark: SparkSession, tables_dir: str, reg: Registry) -> DataFrame:
         .when(F.col("topic") == STATS_RAW, "stats_raw")
         .otherwise("rejects")
     )
-    reject_reason = F.when((reason.isNull()) & (F.col("topic") == ALERTS) & F.col("key").isNull(), "null_key").otherwise(
+    reject_reason = F.when(~known, "unknown_topic").when((reason.isNull()) & (F.col("topic") == ALERTS) & F.col("key").isNull(), "null_key").otherwise(
         F.when(reason != TOMBSTONE, reason)
     )
     return both.select(

@@ -97,7 +97,7 @@ def export_outcomes(spark: SparkSession, source: DataFrame, tables_dir: str) ->
     Columns: span_id, key (always null), value, reason, outcome
     ('published' or 'rejected').
     """
-    entry = load_registry(spark, table_path(tables_dir, SCHEMAS)).latest(SPAN_SUBJECT)
+    entry = load_registry(spark, table_path(tables_dir, SCHEMAS), subjects=(SPAN_SUBJECT,)).latest(SPAN_SUBJECT)
     rec = coerce_spans(source)
     # A null creation time does not fit the schema's long field, so it encodes to null.
     enc = with_encoded(rec, list(EXPORT_COLUMNS), entry.schema, "value", entry.id)
@@ -309,7 +309,7 @@ def build_alerts(spark: SparkSession, tables_dir: str, output: str) -> DataFrame
     Writes ``alerts`` (the alert rows) and ``records`` (key = endpoint id as
     text, value = framed alert) under ``output``; returns the alert rows.
     """
-    entry = load_registry(spark, table_path(tables_dir, SCHEMAS)).latest(ALERT_SUBJECT)
+    entry = load_registry(spark, table_path(tables_dir, SCHEMAS), subjects=(ALERT_SUBJECT,)).latest(ALERT_SUBJECT)
     alerts = write_and_read(spark, hourly_alerts(spans(spark, tables_dir)), f"{output}/alerts")
     fields = [f.name for f in entry.schema.fields if f.name in alerts.columns]
     recs = with_encoded(alerts, fields, entry.schema, "value", entry.id).select(

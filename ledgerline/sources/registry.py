@@ -1,9 +1,8 @@
 """The schema table: Avro writer schemas by id, subject and version.
 
-Framed payloads name their writer schema by id.  The schema table is small
-and does not grow with the data, so it is the one table jobs bring to the
-Spark driver: its rows are read once when a job is planned (after a size
-check) and shipped to the executors with the decoding step.
+Framed payloads name their writer schema by id.  A job needs few of the
+registered schemas, so only those are brought to the Spark driver when it is
+planned, and shipped to the executors with the decoding step.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.avro import AvroRecord, SchemaError, parse_schema
 
-MAX_SCHEMAS = 10_000
-
 
 @dataclass(frozen=True)
 class SchemaEntry:
@@ -24,8 +21,7 @@ class SchemaEntry:
     subject: str
     version: int
     schema_json: str
-    schema: AvroRecord | None
-    problem: str | None = None
+    schema: AvroRecord
 
 
 class Registry:
@@ -35,18 +31,15 @@ class Registry:
         self.entries = {e.id: e for e in entries}
 
     def writers(self) -> dict[int, AvroRecord]:
-        """Parsed writer schemas by id (schemas that failed to parse are left out)."""
-        return {i: e.schema for i, e in self.entries.items() if e.schema is not None}
+        """Writer schemas by id."""
+        return {i: e.schema for i, e in self.entries.items()}
 
     def latest(self, subject: str) -> SchemaEntry:
         """The highest version of a subject."""
         found = [e for e in self.entries.values() if e.subject == subject]
         if not found:
             raise KeyError(f"no schema for subject {subject!r}")
-        best = max(found, key=lambda e: e.version)
-        if best.schema is None:
-            raise SchemaError(f"latest schema of {subject!r} is not supported: {best.problem}")
-        return best
+        return max(found, key=lambda e: e.version)
 
 
 def read_schema_table(spark: SparkSession, path: str) -> DataFrame:
@@ -56,16 +49,24 @@ def read_schema_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def load_registry(spark: SparkSession, path: str) -> Registry:
-    """Bring the schema table to the driver, refusing one that is not small."""
-    rows = read_schema_table(spark, path).limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"schema table has more than {MAX_SCHEMAS} rows")
+def load_registry(
+    spark: SparkSession, path: str, used_ids: DataFrame | None = None, subjects: tuple[str, ...] = ()
+) -> Registry:
+    """The schemas whose id is in ``used_ids`` (column ``id``), and the latest of each of ``subjects``.
+
+    With neither, all schemas.  A schema that is needed but not supported
+    stops the job with its id.
+    """
+    table = read_schema_table(spark, path)
+    needed = table
+    if used_ids is not None or subjects:
+        latest = table.where(F.col("subject").isin(*subjects)).groupBy("subject").agg(F.max_by("id", "version").alias("id")).select("id")
+        ids = latest if used_ids is None else latest.union(used_ids.select("id"))
+        needed = table.join(ids.distinct(), "id", "left_semi")
     entries = []
-    for r in rows:
+    for r in needed.collect():
         try:
-            schema, problem = parse_schema(r.schema_json), None
+            entries.append(SchemaEntry(r.id, r.subject, r.version, r.schema_json, parse_schema(r.schema_json)))
         except SchemaError as e:
-            schema, problem = None, str(e)
-        entries.append(SchemaEntry(r.id, r.subject, r.version, r.schema_json, schema, problem))
+            raise SchemaError(f"schema {r.id} of {r.subject!r} is not supported: {e}") from None
     return Registry(entries)

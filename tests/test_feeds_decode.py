@@ -2,12 +2,15 @@
 
 import datetime as dt
 import json
+import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerline.functions.avro import DecodeError, decode_body, decode_framed, encode_body, frame, parse_schema
+from ledgerline.functions.avro import DecodeError, SchemaError, decode_body, decode_framed, encode_body, frame, parse_schema
 from ledgerline.plans import feeds as FD
+from ledgerline.sources.registry import load_registry
 
 
 def _records(tables_dir):
@@ -200,3 +203,28 @@ def test_lookup_counts_rejects(spark, sf001, brute):
     keys = {(r["partition"], r["offset"]): r["key"] for r in brute["records"] if r["topic"] == "endpoint-stats"}
     bad = sum(1 for (t, p, o) in brute["rejects"] if t == "endpoint-stats" and keys[(p, o)] == b"4017")
     assert n > 0 and obs.get["rejects"] == bad
+
+
+def test_other_schemas_in_the_registry_change_nothing(spark, sf0001, scratch):
+    # a made-up registry of many more schemas; two of them type one field differently
+    os.symlink(f"{sf0001}/feed_records.parquet", f"{scratch}/feed_records.parquet")
+    own = pq.read_table(f"{sf0001}/schema_registry.parquet")
+    schema = '{"type":"record","name":"r","fields":[{"name":"mean","type":"%s"}]}'
+    more = [{"id": 10_000 + i, "subject": f"other-{i}", "version": 1, "schema_json": schema % ("string" if i % 2 else "int")} for i in range(20_000)]
+    pq.write_table(pa.concat_tables([own, pa.Table.from_pylist(more, own.schema)]), f"{scratch}/schema_registry.parquet")
+
+    def rows_and_plan(folder):
+        df = FD.framed_records(spark, folder)
+        return sorted(map(tuple, df.collect())), len(df._jdf.queryExecution().optimizedPlan().toString())
+
+    (rows, plan), (want, own_plan) = rows_and_plan(scratch), rows_and_plan(sf0001)
+    assert rows == want and rows
+    assert abs(plan - own_plan) < 0.1 * own_plan
+
+
+def test_a_needed_schema_that_is_not_supported_is_named(spark, sf0001, scratch):
+    table = pq.read_table(f"{sf0001}/schema_registry.parquet").to_pylist()
+    table[0]["schema_json"] = '{"type":"record","name":"r","fields":[{"name":"x","type":{"type":"array","items":"int"}}]}'
+    pq.write_table(pa.Table.from_pylist(table), f"{scratch}/schema_registry.parquet")
+    with pytest.raises(SchemaError, match=str(table[0]["id"])):
+        load_registry(spark, f"{scratch}/schema_registry.parquet", spark.createDataFrame([(table[0]["id"],)], "id int"))
