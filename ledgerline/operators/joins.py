@@ -12,9 +12,18 @@ Two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ordered import with_previous, with_running
+
+# Length of the time buckets that a key's history is split into.
+BUCKET_SECONDS = 3600
+
+
+def _bucket(time: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(F.col(time)) / seconds)
+
 
 def join_snapshot(records: DataFrame, table: DataFrame, on: str, keep_table_columns: bool = False) -> DataFrame:
     """Records whose key is in the table; with ``keep_table_columns`` the table's columns too.
@@ -25,45 +34,49 @@ def join_snapshot(records: DataFrame, table: DataFrame, on: str, keep_table_colu
     return records.join(table, on, "inner" if keep_table_columns else "left_semi")
 
 
-def presence_steps(changes: DataFrame, key: str, time: str, order: list[str], value: str) -> DataFrame:
+def _state(order: list[str], value: str) -> Column:
+    """A change as a value that is larger the later the change is in the log."""
+    return F.struct(*order, F.col(value).alias("_value"))
+
+
+def presence_steps(
+    changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Per key, the times at which the table's value changes, with the new value.
 
     The table at time t holds, for each key, the value of its last record in
     ``order`` among the records with ``time`` <= t (a null value: absent).
     Returns (key, start, end, value) intervals with a non-null value; end is
-    null while the value still holds.
+    null while the value still holds.  A key's history is split by time, so
+    one with millions of changes is spread over many tasks.
     """
-    upto = Window.partitionBy(key).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = changes.select(
-        key, time, F.max_by(F.col(value), F.struct(*order)).over(upto).alias("_v")
-    ).distinct()
-    by_time = Window.partitionBy(key).orderBy(time)
-    changed = steps.withColumn("_before", F.lag("_v").over(by_time)).withColumn(
-        "_first", F.row_number().over(by_time) == 1
-    ).where(F.col("_first") | ~F.col("_before").eqNullSafe(F.col("_v")))
-    intervals = changed.select(
-        key, F.col(time).alias("start"), F.lead(time).over(by_time).alias("end"), F.col("_v").alias("value")
+    at = changes.groupBy(key, F.col(time).alias("_t")).agg(F.max(_state(order, value)).alias("_s"))
+    at = at.withColumn("_b", _bucket("_t", bucket_seconds))
+    held = with_running(at, [key], ["_t"], "_b", "_s", "_now", how="max").withColumn("_v", F.col("_now._value"))
+    before = with_previous(held, [key], ["_t"], "_b", ["_v"]).select(key, "_t", "_b", "_v", "prev__v", "prev_exists")
+    steps = before.where(~F.col("prev_exists") | ~F.col("prev__v").eqNullSafe(F.col("_v"))).select(key, "_t", "_b", "_v")
+    ended = with_previous(steps, [key], ["_t"], "_b", ["_t", "_v"]).select(
+        key, F.col("prev__t").alias("start"), F.col("_t").alias("end"), F.col("prev__v").alias("value")
     )
-    return intervals.where(F.col("value").isNotNull())
+    last = steps.groupBy(key).agg(F.max_by(F.struct("_t", "_v"), "_t").alias("l"))
+    lasting = last.select(key, F.col("l._t").alias("start"), F.lit(None).cast(changes.schema[time].dataType).alias("end"), F.col("l._v").alias("value"))
+    return ended.unionByName(lasting).where(F.col("value").isNotNull())
 
 
 def join_asof(
-    records: DataFrame, record_key: str, record_time: str, intervals: DataFrame, table_key: str = "key"
+    records: DataFrame, changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """Each record with the table value that held for its key at its time (inner).
+    """Each record with the table value that held for its key at its time, as ``table_value`` (inner).
 
-    ``intervals`` comes from ``presence_steps``.  The join is an equality on
-    the key plus a range condition on the time; intervals of a key do not
-    overlap, so a record matches at most one.  A change at the same time as
-    a record applies to it.
+    Records of keys that the table never had are dropped first.  Then records
+    and changes run along together in time, and each record takes the latest
+    change so far; a change at the same time as a record applies to it.  A hot
+    key is split by time over many tasks.
     """
-    iv = intervals.select(
-        F.col(table_key).alias("_k"), F.col("start").alias("_start"), F.col("end").alias("_end"),
-        F.col("value").alias("table_value"),
-    )
-    cond = (
-        (F.col(record_key) == F.col("_k"))
-        & (F.col(record_time) >= F.col("_start"))
-        & (F.col("_end").isNull() | (F.col(record_time) < F.col("_end")))
-    )
-    return records.join(iv, cond, "inner").drop("_k", "_start", "_end")
+    known = records.join(changes.select(key).distinct(), key, "left_semi")
+    state = changes.select(key, time, F.lit(0).alias("_kind"), _state(order, value).alias("_s"))
+    asking = known.select(key, time, F.lit(1).alias("_kind"), F.struct(*records.columns).alias("_record"))
+    events = asking.unionByName(state, allowMissingColumns=True).withColumn("_b", _bucket(time, bucket_seconds))
+    run = with_running(events, [key], [time, "_kind"], "_b", "_s", "_now", how="max")
+    found = run.where((F.col("_kind") == 1) & F.col("_now._value").isNotNull())
+    return found.select("_record.*", F.col("_now._value").alias("table_value"))

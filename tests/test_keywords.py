@@ -1,7 +1,11 @@
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import decoded_changes, latest_values, live_rows, merge_snapshot, snapshot, table_updates
+from ledgerline.operators.joins import join_asof
 from ledgerline.plans import keywords as K
 from tests.oracle import assert_same
 
@@ -75,6 +79,24 @@ def test_presence_intervals_match_sql(spark, sf001, odd):
         assert assert_same(K.keyword_presence_intervals(spark, d), d, K.KEYWORD_PRESENCE_INTERVALS_SQL) > 0
 
 
+def test_a_hot_keyword_is_matched_across_time_buckets(spark):
+    # made-up history: one keyword set and deleted every minute, out of log order now and then
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(3)
+    changes = [("k", i, i + rng.choice([0, 0, 300]), 0, rng.choice(["1", None])) for i in range(400)]
+    asked = [(i, "k", rng.randrange(-60, 60 * 420)) for i in range(500)] + [(999, "never", 5)]
+    table = spark.createDataFrame([(k, o, t0 + dt.timedelta(minutes=m), p, v) for k, o, m, p, v in changes], "word string, offset long, timestamp timestamp, partition int, value string")
+    records = spark.createDataFrame([(i, w, t0 + dt.timedelta(seconds=s)) for i, w, s in asked], "id int, word string, timestamp timestamp")
+    want = set()
+    for i, word, second in asked:
+        held = max(((o, v) for k, o, m, _, v in changes if k == word and m * 60 <= second), default=(0, None), key=lambda x: x[0])
+        if held[1]:
+            want.add(i)
+    for bucket_seconds in (600, 10**9):
+        got = join_asof(records, table, "word", "timestamp", ["offset", "timestamp", "partition"], "value", bucket_seconds)
+        assert {r.id for r in got.collect()} == want and want
+
+
 def test_presence_intervals_merge_repeated_sets(spark):
     rows = [(0, "k", "1"), (1, "k", "1"), (2, "k", None), (3, "k", "2"), (4, "j", None)]
     got = [(r.key, r.start.second if r.start else None, r.end.second if r.end else None)
