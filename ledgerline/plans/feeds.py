@@ -24,7 +24,7 @@ from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, with_dec
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.registry import Registry, load_registry, read_schema_table
-from ledgerline.sources.topics import from_position, read_dump, records
+from ledgerline.sources.topics import delivered, from_position, read_dump, records
 
 FEED = "feed_records"
 SCHEMAS = "schema_registry"
@@ -70,13 +70,15 @@ ALERT_FIELDS = (
 )
 
 
-def feed(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] | None = None) -> DataFrame:
-    """Distinct feed records, optionally of some topics only.
+def feed(
+    spark: SparkSession, tables_dir: str, topics: tuple[str, ...] | None = None, distinct: bool = True
+) -> DataFrame:
+    """Feed records, optionally of some topics only; without ``distinct``, those delivered twice stay twice.
 
     The topic filter sits above the deduplication; Spark pushes it below the
     shuffle and into the Parquet scan.
     """
-    df = records(spark, table_path(tables_dir, FEED), ["key", "value", "timestamp"])
+    df = (records if distinct else delivered)(spark, table_path(tables_dir, FEED), ["key", "value", "timestamp"])
     return df if topics is None else df.where(F.col("topic").isin(*topics))
 
 
@@ -162,14 +164,14 @@ def feed_select(spark: SparkSession, tables_dir: str, kind: str = "Span") -> Dat
     return select_feed(spark, tables_dir, kind)
 
 
-def typed_stats(spark: SparkSession, tables_dir: str, reg: Registry | None = None) -> DataFrame:
+def typed_stats(spark: SparkSession, tables_dir: str, reg: Registry | None = None, distinct: bool = True) -> DataFrame:
     """Decodable stats records as the declared stats type, with tombstones marked.
 
     Columns: partition, offset, timestamp, key (UTF-8, untrimmed), tombstone,
     and the four stats fields (null for a tombstone).
     """
     reg = reg or registry(spark, tables_dir)
-    dec = decode_framed(feed(spark, tables_dir, (STATS,)), reg, fields=STATS_FIELDS)
+    dec = decode_framed(feed(spark, tables_dir, (STATS,), distinct), reg, fields=STATS_FIELDS)
     return dec.where(_ok() | (F.col("d.reason") == TOMBSTONE)).select(
         "partition",
         "offset",
@@ -321,7 +323,7 @@ def latest_stats(typed: DataFrame) -> DataFrame:
 
 def stats_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats topic read as a table: current stats per endpoint key."""
-    return latest_stats(typed_stats(spark, tables_dir))
+    return latest_stats(typed_stats(spark, tables_dir, distinct=False))
 
 
 def lookup_stats(spark: SparkSession, tables_dir: str, key: str = "4017") -> tuple[DataFrame, Observation]:

@@ -111,16 +111,30 @@ def export_outcomes(spark: SparkSession, source: DataFrame, tables_dir: str) ->
     )
 
 
-def export_spans(spark: SparkSession, tables_dir: str, output: str, num_partitions: int = 8) -> str:
+def span_source(spark: SparkSession, tables_dir: str, num_partitions: int | None) -> DataFrame:
+    """The span table for an export: in ``num_partitions`` span_id ranges, or in one plain scan if None.
+
+    Ranges suit a table written in span_id order, where each reads its own
+    part of the files; of an unordered one every range would read all.
+    """
+    path = table_path(tables_dir, SPAN_TABLE)
+    return spark.read.parquet(path) if num_partitions is None else read_parquet_ranges(spark, path, "span_id", num_partitions)
+
+
+def export_spans(
+    spark: SparkSession, tables_dir: str, output: str, num_partitions: int | None = 8, source: DataFrame | None = None
+) -> str:
     """Export span rows as unkeyed framed Avro records under the latest span schema.
 
-    Reads the table in span_id ranges, encodes each row once and writes one
+    Reads ``source`` (such as a database table from
+    ``sources.jdbc.read_table_in_ranges``) or else the span table (see
+    ``span_source``), encodes each row once and writes one
     table partitioned by outcome: ``outcome=published`` holds the topic
     records (span_id, key, value), ``outcome=rejected`` the rejected span_ids
     with the reason.  The load audit is written beside it.  Returns the
     output folder.
     """
-    source = read_parquet_ranges(spark, table_path(tables_dir, SPAN_TABLE), "span_id", num_partitions)
+    source = source if source is not None else span_source(spark, tables_dir, num_partitions)
     write_table(export_outcomes(spark, source, tables_dir), f"{output}/records_by_outcome", partition_by=["outcome"])
     write_table(audit(spark, output), f"{output}/audit")
     return output
@@ -180,9 +194,13 @@ def high_water_mark(spark: SparkSession, state_dir: str) -> int | None:
     return marks.agg(F.max("high_water")).first()[0]
 
 
-def export_increment(spark: SparkSession, tables_dir: str, state_dir: str, num_partitions: int = 8) -> DataFrame:
+def export_increment(
+    spark: SparkSession, tables_dir: str, state_dir: str, num_partitions: int | None = 8, source: DataFrame | None = None
+) -> DataFrame:
     """One incremental export run: rows with span_id above the last committed mark.
 
+    Rows come from ``source`` or the span table, as in ``export_spans``.
+
     The run writes its records to its own folder ``runs/run=<id>``
     (partitioned by outcome), then
     commits by writing one mark row (the run id, the new greatest span_id
@@ -193,7 +211,7 @@ def export_increment(spark: SparkSession, tables_dir: str, state_dir: str, num_p
     """
     run_id = uuid.uuid4().hex
     mark = high_water_mark(spark, state_dir)
-    source = read_parquet_ranges(spark, table_path(tables_dir, SPAN_TABLE), "span_id", num_partitions)
+    source = source if source is not None else span_source(spark, tables_dir, num_partitions)
     if mark is not None:
         source = source.where(F.col("span_id") > F.lit(mark))
     out = f"{state_dir}/runs/run={run_id}"

@@ -20,7 +20,8 @@ from ledgerline.operators.ordered import DEFAULT_BUCKET_ROWS, bucket_of, global_
 from ledgerline.plans.words import DUCKDB_LOWER
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read
-from ledgerline.sources.topics import records
+from ledgerline.sinks.topics import TopicTarget, append_records, as_target
+from ledgerline.sources.topics import delivered, records
 
 VOTES = "vote_records"
 # The choices a vote may name.
@@ -55,9 +56,9 @@ def valid_votes(recs: DataFrame) -> DataFrame:
     return vote_checks(recs).where(F.col("reason").isNull()).select("user", "choice", "partition", "offset", "timestamp")
 
 
-def votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct vote records: position, value and timestamp."""
-    return records(spark, table_path(tables_dir, VOTES), ["value", "timestamp"])
+def votes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Vote records: position, value and timestamp; without ``distinct``, those delivered twice stay twice."""
+    return (records if distinct else delivered)(spark, table_path(tables_dir, VOTES), ["value", "timestamp"])
 
 
 def current_choices(valid: DataFrame) -> DataFrame:
@@ -75,13 +76,13 @@ def count_preferences(valid: DataFrame) -> DataFrame:
 
 def preference_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of users whose latest valid vote names each choice, written as a keyed table."""
-    counts = count_preferences(valid_votes(votes(spark, tables_dir)))
+    counts = count_preferences(valid_votes(votes(spark, tables_dir, distinct=False)))
     return write_and_read(spark, counts, run_folder(spark, "preference_count"), ["choice"])
 
 
 def current_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current choice with the record that set it."""
-    return current_choices(valid_votes(votes(spark, tables_dir)))
+    return current_choices(valid_votes(votes(spark, tables_dir, distinct=False)))
 
 
 def vote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,11 +99,11 @@ def re_keyed(valid: DataFrame) -> DataFrame:
     )
 
 
-def stream_to_topic(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Append the validated, re-keyed votes to an intermediate user-to-choice topic folder."""
-    out = output or run_folder(spark, "user_choices")
-    re_keyed(valid_votes(votes(spark, tables_dir))).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+def stream_to_topic(spark: SparkSession, tables_dir: str, output: str | TopicTarget | None = None) -> DataFrame:
+    """Append the validated, re-keyed votes to an intermediate user-to-choice topic: a folder or another target."""
+    out = as_target(output or run_folder(spark, "user_choices"))
+    append_records(re_keyed(valid_votes(votes(spark, tables_dir))), out)
+    return spark.read.format(out.format).options(**out.options).load()
 
 
 def sequenced(valid: DataFrame, bucket_rows: int) -> DataFrame:
@@ -154,7 +155,7 @@ def preference_count_trace(spark: SparkSession, tables_dir: str, bucket_rows: in
 
 def distinct_voters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct users with a valid vote (HyperLogLog++, 0.5% error)."""
-    v = valid_votes(votes(spark, tables_dir))
+    v = valid_votes(votes(spark, tables_dir, distinct=False))
     return v.agg(F.approx_count_distinct("user", 0.005).alias("voters"))
 
 

@@ -49,17 +49,23 @@ def _file_or_folder(reader, path: str):
     return reader.parquet(path)
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_dump(spark: SparkSession, path: str | DataFrame) -> DataFrame:
     """Read a topic dump as a batch DataFrame, checking the envelope.
 
+    Records that a connector has read can be given in place of the path.
     The schema is read from the files' footers (no data scan) and compared
     with the envelope before any rows are read.
     """
-    return check_envelope(spark.read.parquet(path))
+    return check_envelope(path if isinstance(path, DataFrame) else spark.read.parquet(path))
 
 
-def stream_dump(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic dump (a file or a folder that grows) as a stream."""
+def stream_dump(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a topic dump (a file or a folder that grows) as a stream.
+
+    A stream of records from a connector can be given in place of the path.
+    """
+    if isinstance(path, DataFrame):
+        return check_envelope(path)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -82,6 +88,15 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.distinct()
 
 
+def delivered(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The records of a topic dump as delivered (position plus ``columns``), copies included.
+
+    For results that copies cannot change, such as the latest value of a key:
+    nothing is shuffled to find copies.
+    """
+    return read_dump(spark, path).select(*POSITION, *[c for c in columns if c not in POSITION])
+
+
 def records(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """The distinct records of a topic dump (position plus ``columns``)."""
     return distinct_records(read_dump(spark, path), columns)

@@ -89,3 +89,14 @@ def test_hours_and_days_do_not_depend_on_session_zone(spark, sf001):
         assert_same(S.alert_build(spark, sf001), sf001, S.ALERT_BUILD_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exports_take_rows_from_elsewhere(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/span_facts.parquet").where("span_id % 2 = 0").repartition(3)
+    own = S.published(spark, S.export_spans(spark, sf0001, f"{scratch}/own", source=rows))
+    whole = S.published(spark, S.export_spans(spark, sf0001, f"{scratch}/whole", num_partitions=None))
+    want = {tuple(r) for r in whole.where("span_id % 2 = 0").collect()}
+    assert {tuple(r) for r in own.collect()} == want and want
+    first = S.export_increment(spark, sf0001, f"{scratch}/state", source=rows.where("span_id < 200"))
+    second = S.export_increment(spark, sf0001, f"{scratch}/state", source=rows)
+    assert {r.span_id for r in first.collect()} | {r.span_id for r in second.collect()} == {r[0] for r in want}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import feeds, keywords, votes, words
 from ledgerline.sinks.batch_log import BatchLog
+from ledgerline.sinks.topics import TopicTarget
 from ledgerline.sources.topics import ENVELOPE
 from ledgerline.streaming import jobs as J
 from tests.oracle import assert_same
@@ -267,3 +268,14 @@ def test_word_count_stream_as_topic_records(spark, sf001, scratch):
     _wait(J.word_count_query(spark, folder, sink, f"{scratch}/ck", max_files=1, as_records=True))
     got = sink.latest(spark, ["key"])
     assert_same(got, sf001, words.TABLE_TO_TOPIC_SQL)
+
+
+def test_queries_take_records_and_targets_of_any_format(spark, sf0001, scratch):
+    src = f"{sf0001}/vote_records.parquet"
+    _split(src, f"{scratch}/votes", 2, '"offset"', 0, 2)
+    stream = spark.readStream.schema(ENVELOPE).format("parquet").load(f"{scratch}/votes")
+    target = TopicTarget("json", {"path": f"{scratch}/topic"})
+    _wait(J.user_choice_query(spark, stream, target, f"{scratch}/ck"))
+    want = votes.re_keyed(votes.valid_votes(votes.votes(spark, sf0001))).count()
+    assert spark.read.json(f"{scratch}/topic").count() == want > 0
+    assert votes.stream_to_topic(spark, sf0001, TopicTarget("parquet", {"path": f"{scratch}/again"})).count() == want
