@@ -7,10 +7,13 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.functions.avro import DecodeError, SchemaError, decode_body, decode_framed, encode_body, frame, parse_schema
+from ledgerline.plans import endpoints as EP
 from ledgerline.plans import feeds as FD
 from ledgerline.sources.registry import load_registry
+from tests.oracle import duck
 
 
 def _records(tables_dir):
@@ -228,3 +231,73 @@ def test_a_needed_schema_that_is_not_supported_is_named(spark, sf0001, scratch):
     pq.write_table(pa.Table.from_pylist(table), f"{scratch}/schema_registry.parquet")
     with pytest.raises(SchemaError, match=str(table[0]["id"])):
         load_registry(spark, f"{scratch}/schema_registry.parquet", spark.createDataFrame([(table[0]["id"],)], "id int"))
+
+
+def _topic(brute, topic):
+    """Decoded records of one topic with their keys: (partition, offset) to (key, record)."""
+    keys = {(r["partition"], r["offset"]): r["key"] for r in brute["records"] if r["topic"] == topic}
+    return {(p, o): (keys[p, o], rec) for (t, p, o), (_, rec) in brute["framed"].items() if t == topic}
+
+
+@pytest.mark.parametrize("kind,topic", [("Span", "spans"), ("Stats", "endpoint-stats"), ("Alerts", "endpoint-alerts")])
+def test_feed_select_values(spark, sf001, brute, kind, topic):
+    got = {(r.partition, r.offset): (r.kind, r.key, json.loads(r.record)) for r in FD.feed_select(spark, sf001, kind).collect()}
+    assert got == {pos: (kind, k.decode() if k is not None else None, rec) for pos, (k, rec) in _topic(brute, topic).items()}
+    assert got
+
+
+def test_span_report_values(spark, sf001, brute):
+    rows = FD.span_report(spark, sf001).withColumn("span_created_at", F.unix_millis("span_created_at")).collect()
+    got = {(r.partition, r.offset): r.asDict() for r in rows}
+    want = {
+        (p, o): {"partition": p, "offset": o, **{f.name: rec[f.name] for f in FD.SPAN_FIELDS}}
+        for (p, o), (_, rec) in _topic(brute, "spans").items()
+    }
+    assert got == want and got
+
+
+def test_alert_daily_summary_values(spark, sf001, brute):
+    want = {}
+    for key, rec in _topic(brute, "endpoint-alerts").values():
+        if key is not None:
+            day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=rec["timestamp"])).date()
+            row = want.setdefault((rec["endpoint_id"], day), [0, 0, 0, 0, 0, None, 0])
+            for i, name in enumerate(("zscore0To1", "zscore1To2", "zscore2To3", "zscoreAbove3"), 1):
+                row[i] += rec[name]
+            row[0] += 1
+            if rec.get("errors") is None:
+                row[6] += 1
+            else:
+                row[5] = (row[5] or 0) + rec["errors"]
+    got = {(r.endpoint_id, r.day): list(r)[2:] for r in FD.alert_daily_summary(spark, sf001).collect()}
+    assert got == want and got
+
+
+def test_dual_feed_values(spark, sf001, brute):
+    rows = FD.dual_feed(spark, sf001, start={0: 50}).collect()
+    spans = {(r.partition, r.offset): json.loads(r.value) for r in rows if r.feed == "span"}
+    assert spans == {(p, o): rec for (p, o), (_, rec) in _topic(brute, "spans").items() if p != 0 or o >= 50}
+    current = {r.key: (r.endpoint_id, r.partition, r.offset) for r in FD.stats_latest(spark, sf001).collect()}
+    assert {r.key: (json.loads(r.value)["endpoint_id"], r.partition, r.offset) for r in rows if r.feed == "stats"} == current
+    assert spans and current
+
+
+def test_stats_reconcile_values(spark, sf001):
+    con = duck(sf001)
+    computed = {
+        e: (m, s)
+        for e, m, s in con.execute(
+            "SELECT endpoint_id, avg(duration) FILTER (duration >= 0), stddev_samp(duration) FILTER (duration >= 0) FROM span_facts GROUP BY 1"
+        ).fetchall()
+    }
+    published = {}
+    for r in FD.stats_latest(spark, sf001).collect():
+        order = (r.offset, r.partition)
+        if r.endpoint_id not in published or order > published[r.endpoint_id][0]:
+            published[r.endpoint_id] = (order, r.mean, r.stddev)
+    rows = {r.endpoint_id: r for r in EP.stats_reconcile(spark, sf001).collect()}
+    assert set(rows) == set(computed) | set(published)
+    for e, r in rows.items():
+        assert r.status == ("both" if e in computed and e in published else "published_only" if e in published else "computed_only")
+        assert (r.published_mean, r.published_stddev) == (published[e][1:] if e in published else (None, None))
+        assert (r.computed_mean, r.computed_stddev) == (pytest.approx(computed[e]) if e in computed else (None, None))

@@ -96,3 +96,8 @@ def test_counts_properties(spark, votes):
         assert r["count"] >= 0
         last[r.choice] = r["count"]
     assert last == counts
+
+
+def test_distinct_voters_is_close_to_the_exact_number(spark, sf001):
+    exact = V.valid_votes(V.votes(spark, sf001)).select("user").distinct().count()
+    assert abs(V.distinct_voters_approx(spark, sf001).first().voters - exact) <= 0.02 * exact
