@@ -15,14 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ordered import with_previous, with_running
-
-# Length of the time buckets that a key's history is split into.
-BUCKET_SECONDS = 3600
-
-
-def _bucket(time: str, seconds: int) -> Column:
-    return F.floor(F.unix_seconds(F.col(time)) / seconds)
+from ledgerline.operators.ordered import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous, with_running
 
 
 def join_snapshot(records: DataFrame, table: DataFrame, on: str, keep_table_columns: bool = False) -> DataFrame:
@@ -40,7 +33,7 @@ def _state(order: list[str], value: str) -> Column:
 
 
 def presence_steps(
-    changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = BUCKET_SECONDS
+    changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Per key, the times at which the table's value changes, with the new value.
 
@@ -51,7 +44,7 @@ def presence_steps(
     one with millions of changes is spread over many tasks.
     """
     at = changes.groupBy(key, F.col(time).alias("_t")).agg(F.max(_state(order, value)).alias("_s"))
-    at = at.withColumn("_b", _bucket("_t", bucket_seconds))
+    at = at.withColumn("_b", time_bucket("_t", bucket_seconds))
     held = with_running(at, [key], ["_t"], "_b", "_s", "_now", how="max").withColumn("_v", F.col("_now._value"))
     before = with_previous(held, [key], ["_t"], "_b", ["_v"]).select(key, "_t", "_b", "_v", "prev__v", "prev_exists")
     steps = before.where(~F.col("prev_exists") | ~F.col("prev__v").eqNullSafe(F.col("_v"))).select(key, "_t", "_b", "_v")
@@ -64,7 +57,7 @@ def presence_steps(
 
 
 def join_asof(
-    records: DataFrame, changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = BUCKET_SECONDS
+    records: DataFrame, changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Each record with the table value that held for its key at its time, as ``table_value`` (inner).
 
@@ -76,7 +69,7 @@ def join_asof(
     known = records.join(changes.select(key).distinct(), key, "left_semi")
     state = changes.select(key, time, F.lit(0).alias("_kind"), _state(order, value).alias("_s"))
     asking = known.select(key, time, F.lit(1).alias("_kind"), F.struct(*records.columns).alias("_record"))
-    events = asking.unionByName(state, allowMissingColumns=True).withColumn("_b", _bucket(time, bucket_seconds))
+    events = asking.unionByName(state, allowMissingColumns=True).withColumn("_b", time_bucket(time, bucket_seconds))
     run = with_running(events, [key], [time, "_kind"], "_b", "_s", "_now", how="max")
     found = run.where((F.col("_kind") == 1) & F.col("_now._value").isNotNull())
     return found.select("_record.*", F.col("_now._value").alias("table_value"))

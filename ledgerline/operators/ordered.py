@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKET_ROWS = 1 << 20
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 def bucket_of(col: Column | str, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
@@ -29,6 +30,11 @@ def bucket_of(col: Column | str, rows: int = DEFAULT_BUCKET_ROWS) -> Column:
     return F.floor(c / F.lit(rows)).cast("bigint")
 
 
+def time_bucket(col: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """Bucket of a time column: the stretch of ``seconds`` that it falls into."""
+    return F.floor(F.unix_seconds(F.col(col) if isinstance(col, str) else col) / seconds)
+
+
 def _cols(names) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import split_fields, utf8
 from ledgerline.operators.counts import regroup_count
-from ledgerline.operators.ordered import DEFAULT_BUCKET_ROWS, bucket_of, global_sequence, with_previous, with_running
+from ledgerline.operators.ordered import (
+    DEFAULT_BUCKET_ROWS,
+    DEFAULT_BUCKET_SECONDS,
+    bucket_of,
+    global_sequence,
+    time_bucket,
+    with_previous,
+    with_running,
+)
 from ledgerline.plans.words import DUCKDB_LOWER
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read
@@ -112,15 +120,21 @@ def sequenced(valid: DataFrame, bucket_rows: int) -> DataFrame:
     return with_previous(seq, ["user"], ["seq"], "_bucket", ["choice"])
 
 
-def preference_changes(spark: SparkSession, tables_dir: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Per user: valid votes, changes of choice, first and current choice."""
-    s = sequenced(valid_votes(votes(spark, tables_dir)), bucket_rows)
+def preference_changes(spark: SparkSession, tables_dir: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per user: valid votes, changes of choice, first and current choice.
+
+    A user's votes are split by time to find each one's predecessor, so no
+    task holds all votes of a busy user.
+    """
+    valid = valid_votes(votes(spark, tables_dir)).withColumn("_bucket", time_bucket("timestamp", bucket_seconds))
+    s = with_previous(valid, ["user"], VOTE_ORDER, "_bucket", ["choice"])
     changed = F.col("prev_exists") & (F.col("prev_choice") != F.col("choice"))
+    order = F.struct(*VOTE_ORDER)
     return s.groupBy("user").agg(
         F.count(F.lit(1)).alias("votes"),
         F.count_if(changed).alias("changes"),
-        F.min_by("choice", "seq").alias("first_choice"),
-        F.max_by("choice", "seq").alias("current_choice"),
+        F.min_by("choice", order).alias("first_choice"),
+        F.max_by("choice", order).alias("current_choice"),
     )
 
 

@@ -62,7 +62,7 @@ def test_reject_reasons(spark):
 
 
 def test_changes_and_trace_across_small_buckets(spark, sf001):
-    assert_same(V.preference_changes(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_CHANGES_SQL)
+    assert_same(V.preference_changes(spark, sf001, bucket_seconds=37), sf001, V.PREFERENCE_CHANGES_SQL)
     assert_same(V.preference_count_trace(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_COUNT_TRACE_SQL)
 
 
