@@ -156,11 +156,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without near duplicates stay.  Of repeated rows one stays.
     Texts without words are near duplicates of one another.
     """
-    marked = saved(with_fingerprints(docs, out="_fingerprint"), "near-duplicates")
-    groups = near_duplicate_groups(marked.select("doc_id", F.col("_fingerprint").alias("fingerprint")))
-    firsts = marked.join(groups.toDF("_fingerprint", "_group", "_first_id"), "_fingerprint")
-    firsts = firsts.where(F.col("doc_id").eqNullSafe(F.col("_first_id")))
-    return firsts.dropDuplicates(["_group"]).select(docs.columns)
+    marked = saved(with_fingerprints(docs, out="_fingerprint").withColumn("_row", F.monotonically_increasing_id()), "near-duplicates")
+    slim = marked.select("doc_id", F.col("_fingerprint").alias("fingerprint"), "_row")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = slim.join(near_duplicate_groups(slim).drop("first_id"), "fingerprint").groupBy("group").agg(F.min_by("_row", place).alias("_row"))
+    return marked.join(firsts.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
