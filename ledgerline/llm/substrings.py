@@ -190,7 +190,8 @@ def without_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     )
     texts = saved(texts, "distinct-texts")
     each = texts.select("key", "doc_id", F.inline(F.arrays_zip("minimiser", "start", "size")))
-    shared = each.groupBy("minimiser").count().where("count > 1")
+    # Written out, so that both sides of the next join are dealt anew and Spark can split a frequent minimiser.
+    shared = saved(each.groupBy("minimiser").count().where("count > 1"), "shared-minimisers")
     parts = F.ceil(F.col("count") / BUCKET_STRINGS).cast("int").alias("parts")
     candidates = each.join(shared, "minimiser").groupBy("key", "doc_id").agg(F.collect_list(F.struct("minimiser", "start", "size", parts)).alias("shared"))
 
