@@ -42,6 +42,8 @@ class Kind(NamedTuple):
     words: str  # nearby words that name the kind
     score: float  # of a span that passed its check, without context
     always: bool  # reported whatever its score
+    part: int = 0  # group of the pattern that holds the value
+    cut: Callable[[Column], Column] = lambda value: value  # the beginning of the value that is the number
 
 
 def _digits(value: Column) -> Column:
@@ -74,13 +76,23 @@ def mod97_valid(value: Column) -> Column:
     return F.aggregate(places, F.lit(0), step) == 1
 
 
+def account_number(words: Column) -> Column:
+    """The longest beginning of ``words`` that ends with a word and is a valid account number; else null."""
+    parts = F.split(words, " ")
+    beginnings = F.transform(F.sequence(F.size(parts), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(parts, 1, n), " "))
+    return F.get(F.filter(beginnings, lambda b: (F.length(F.regexp_replace(b, " ", "")) >= 15) & mod97_valid(b)), F.lit(0))
+
+
 def _count_between(low: int, high: int) -> Callable[[Column], Column]:
     return lambda value: F.length(_digits(value)).between(low, high)
 
 
 # Repeated groups are possessive and runs are entered only at their start (or
 # where the match before ended): the same matches, without the steps that grow
-# with the square of a run's length.
+# with the square of a run's length.  Account numbers are the exception: nothing
+# but the checksum tells their end from a capitalised word or number that
+# follows, or from the next account number.  So a match takes in only the
+# country code and looks ahead at the words from there.
 KINDS = [
     Kind(
         "email",
@@ -121,11 +133,13 @@ KINDS = [
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b",
-        mod97_valid,
+        r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b))[A-Z]{2}",
+        lambda value: value.isNotNull(),
         r"\b(?:iban|account|bank|transfer)\b",
         0.7,
         False,
+        1,
+        account_number,
     ),
     Kind(
         "ssn",
@@ -156,9 +170,14 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
                 + F.when(near.rlike(kind.words), 0.2).otherwise(0.0)
                 - F.when(near.rlike(AGAINST), 0.3).otherwise(0.0)
             )
-            return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.round(score, 2).alias("score"))
-
-        kept = F.transform(F.filter(pattern_spans(whole, kind.pattern, kind.needs), lambda s: kind.check(s["value"])), scored)
+            end = s["start"] + F.length(s["value"])
+            return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), end.alias("end"), F.round(score, 2).alias("score"))
+
+        matches = F.transform(
+            pattern_spans(whole, kind.pattern, kind.needs, kind.part),
+            lambda s: F.struct(s["start"], kind.cut(s["part"]).alias("value"), s["before"]),
+        )
+        kept = F.transform(F.filter(matches, lambda s: kind.check(s["value"])), scored)
         return kept if kind.always else F.filter(kept, lambda s: s["score"] >= MIN_SCORE)
 
     return docs.withColumn(out, F.concat(*(spans(kind) for kind in KINDS)))

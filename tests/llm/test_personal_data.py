@@ -66,6 +66,22 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert second == []
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # The usual specimen numbers of account number formats, in invented sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = {
+        f"{german} Please pay": [german],
+        "DE89370400440532013000 Thanks": ["DE89370400440532013000"],
+        f"within {german} 2 days": [german],
+        f"{german} {british} EUR 20": [german, british],
+        f"AB12 {german}": [german],
+        f"{german}1 and {german[:-1]}": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in P.find_personal_data(docs).collect():
+        assert [r.text[s.start : s.end] for s in r.personal_data if s.kind == "iban"] == texts[r.text], r.text
+
+
 def test_job_digest(spark, tmp_path):
     rows = [(i, t) for i, t in enumerate(TEXTS[:8])] + [(None, TEXTS[0]), (0, TEXTS[0])]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
