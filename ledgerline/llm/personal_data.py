@@ -5,7 +5,9 @@ that drops those that cannot be real: the Luhn sum of card numbers, the
 mod-97 remainder of bank account numbers, the range of address parts, the
 number of digits of phone numbers.  A span then gets a score: what its kind
 and check are worth, more when a word nearby names the kind, less when the
-text nearby speaks of examples or other numbers.
+text just before it speaks of examples or other numbers.  A naming word may
+stand on either side, and holds for a whole list: for every number that
+follows, or is followed by, another one close by that it names.
 
 Emails, IP addresses, card numbers and phone numbers that pass their check
 are always reported, with their score.  Bank accounts and identity numbers
@@ -22,16 +24,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text_spans import pattern_spans
+from ledgerline.llm.text_spans import CONTEXT_CHARS, pattern_spans
 from ledgerline.session import table_path
 
 #: Lowest score at which a kind without a fixed shape is reported.
 MIN_SCORE = 0.5
 
-#: Nearby words that speak against any kind: the number is something else.
+#: Words just before a number that speak against any kind: it is something else.
 AGAINST = r"\b(?:example|sample|dummy|order|invoice|version|isbn|serial)\b"
 
 
+MATCHES = "array<struct<start:int,end:int,value:string,before:string,named:boolean>>"
+
+
 class Kind(NamedTuple):
     """One kind of personal data."""
 
@@ -153,6 +158,18 @@ KINDS = [
 ]
 
 
+def _named_onwards(matches: Column) -> Column:
+    """``matches`` (start, end, value, before, named), also named where the one listed before is named and close by."""
+
+    def step(acc: Column, s: Column) -> Column:
+        last = F.get(acc, F.size(acc) - 1)
+        apart = F.greatest(s["start"] - last["end"], last["start"] - s["end"])
+        named = s["named"] | F.coalesce(last["named"] & (apart <= CONTEXT_CHARS), F.lit(False))
+        return F.concat(acc, F.array(s.withField("named", named)))
+
+    return F.aggregate(matches, F.array().cast(MATCHES), step)
+
+
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal_data") -> DataFrame:
     """``docs`` with a column ``out``: array of (kind, start, end, score), by kind as listed, then by place.
 
@@ -164,19 +181,25 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
 
     def spans(kind: Kind) -> Column:
         def scored(s: Column) -> Column:
-            near = F.lower(s["before"])
             score = (
                 F.lit(kind.score)
-                + F.when(near.rlike(kind.words), 0.2).otherwise(0.0)
-                - F.when(near.rlike(AGAINST), 0.3).otherwise(0.0)
+                + F.when(s["named"], 0.2).otherwise(0.0)
+                - F.when(F.lower(s["before"]).rlike(AGAINST), 0.3).otherwise(0.0)
             )
             end = s["start"] + F.length(s["value"])
             return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), end.alias("end"), F.round(score, 2).alias("score"))
 
         matches = F.transform(
             pattern_spans(whole, kind.pattern, kind.needs, kind.part),
-            lambda s: F.struct(s["start"], kind.cut(s["part"]).alias("value"), s["before"]),
+            lambda s: F.struct(
+                s["start"],
+                s["end"],
+                kind.cut(s["part"]).alias("value"),
+                s["before"],
+                F.lower(F.concat_ws("\n", s["before"], s["after"])).rlike(kind.words).alias("named"),
+            ),
         )
+        matches = F.reverse(_named_onwards(F.reverse(_named_onwards(matches))))
         kept = F.transform(F.filter(matches, lambda s: kind.check(s["value"])), scored)
         return kept if kind.always else F.filter(kept, lambda s: s["score"] >= MIN_SCORE)
 

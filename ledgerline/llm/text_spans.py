@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters of text kept before a match as its context.
+#: Characters of text kept on each side of a match as its context.
 CONTEXT_CHARS = 48
 
-SPANS = "array<struct<start:int,end:int,value:string,part:string,before:string>>"
+OPEN = "array<struct<start:int,end:int,value:string,part:string,before:string>>"
+SPANS = OPEN.replace("before:string", "before:string,after:string")
 
 
 def pattern_spans(text: Column, pattern: str, needs: str, part: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, in order.
 
-    Each is (start, end, value, part, before): the match, the given
+    Each is (start, end, value, part, before, after): the match, the given
     capture group of it, and up to ``CONTEXT_CHARS`` of the text between it and
-    the match before.  The pattern must not match the
+    the match before, and the match after.  The pattern must not match the
     empty string.  ``needs`` is a cheaper pattern that every text with a match
     holds; other texts are passed over.  Empty text has no spans; null text gives null.
     """
@@ -45,9 +46,11 @@ def pattern_spans(text: Column, pattern: str, needs: str, part: int = 0) -> Colu
             hit["part"].alias("part"),
             F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
         )
-        following = F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-        return F.when(hit.isNull(), acc).otherwise(following)
+        # The text after a match comes with the next row; the last row has no match.
+        closed = F.transform(acc["open"], lambda s: s.withField("after", F.substring(gap, 1, CONTEXT_CHARS)))
+        opened = F.when(hit.isNull(), F.array().cast(OPEN)).otherwise(F.array(span))
+        return F.struct(end.alias("pos"), F.concat(acc["spans"], closed).alias("spans"), opened.alias("open"))
 
-    zero = F.struct(F.lit(0).alias("pos"), F.array().cast(SPANS).alias("spans"))
+    zero = F.struct(F.lit(0).alias("pos"), F.array().cast(SPANS).alias("spans"), F.array().cast(OPEN).alias("open"))
     spans = F.aggregate(rows, zero, step, lambda acc: acc["spans"])
     return F.when(text.rlike(needs), spans).when(text.isNotNull(), F.array().cast(SPANS))

@@ -82,6 +82,24 @@ def test_account_numbers_end_before_the_next_word(spark):
         assert [r.text[s.start : s.end] for s in r.personal_data if s.kind == "iban"] == texts[r.text], r.text
 
 
+def test_a_naming_word_holds_on_both_sides_and_for_a_whole_list(spark):
+    # Invented numbers.
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    texts = {
+        "SSN: 123-45-6789, 234-56-7890": 2,
+        "123-45-6789 is my social security number": 1,
+        "SSN: " + ", ".join(numbers): 20,
+        ", ".join(numbers) + " are social security numbers": 20,
+        "Name, SSN\n" + "\n".join(f"Some Person, {n}" for n in numbers): 20,
+        "SSN 123-45-6789 on this invoice": 1,
+        "SSN 123-45-6789" + " and so on" * 9 + " 234-56-7890": 1,
+        "parts 123-45-6789, 234-56-7890": 0,
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in P.find_personal_data(docs).collect():
+        assert sum(s.kind == "ssn" for s in r.personal_data) == texts[r.text], r.text
+
+
 def test_job_digest(spark, tmp_path):
     rows = [(i, t) for i, t in enumerate(TEXTS[:8])] + [(None, TEXTS[0]), (0, TEXTS[0])]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
