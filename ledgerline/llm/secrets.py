@@ -7,8 +7,9 @@ are copied into the repositories of many owners, while a live credential stays
 with its own.  So the hashes of all values are counted over the whole corpus
 by distinct repositories and owners.
 
-A value that at most ``LIVE_OWNERS`` owners hold and that looks random is
-``live``; one that more hold is an ``example``; any other is ``weak``.  Long
+A value that at most ``LIVE_OWNERS`` owners hold is ``live``, unless a word in
+it marks a placeholder or it has neither a telling name or prefix nor a random
+look; such values are ``weak``.  One that more owners hold is an ``example``.  Long
 mixed strings are reported only where their value is a live credential
 elsewhere in the corpus: a secret that was pasted without its name.
 
@@ -35,18 +36,21 @@ KINDS = [
     ("bare", "[0-9]", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", 0, 20),
 ]
 BARE = len(KINDS) - 1
+#: Kinds whose name or prefix says that the value is a credential, however it looks.
+TELLING = {"assign", "access"}
 
 
-def _random_looking(value: Column) -> Column:
-    """Letters and digits in a long value without a word that marks a placeholder."""
-    return (F.length(value) >= 12) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(r"(?i)example|sample|change|your|xxxx|1234567|(.)\1{5}")
+def _credible(value: Column, kind: str) -> Column:
+    """No word that marks a placeholder; without a telling name or prefix, also a long value of letters and digits."""
+    own = ~value.rlike(r"(?i)example|sample|change|your|xxxx|1234567|(.)\1{5}")
+    return own if kind in TELLING else (F.length(value) >= 12) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & own
 
 
 def _candidates(text: Column) -> Column:
-    """Array of (start, kind, end, from, hash, random): the match, where its value starts, and the value's hash and looks."""
+    """Array of (start, kind, end, from, hash, credible): the match, where its value starts, its hash, and whether it can be a credential."""
 
     def of_kind(number: int) -> Column:
-        _, needs, pattern, part, shortest = KINDS[number]
+        name, needs, pattern, part, shortest = KINDS[number]
         spans = F.filter(pattern_spans(text, pattern, needs, part), lambda s: F.length(s["part"]) >= shortest)
         rows = F.transform(
             spans,
@@ -56,10 +60,10 @@ def _candidates(text: Column) -> Column:
                 s["end"],
                 (s["end"] - F.length(s["part"])).alias("from"),
                 F.sha2(s["part"], 256).alias("hash"),
-                _random_looking(s["part"]).alias("random"),
+                _credible(s["part"], name).alias("credible"),
             ),
         )
-        return F.filter(rows, lambda s: s["random"]) if number == BARE else rows
+        return F.filter(rows, lambda s: s["credible"]) if number == BARE else rows
 
     return F.concat(*map(of_kind, range(len(KINDS))))
 
@@ -76,7 +80,7 @@ def judged_secrets(found: DataFrame) -> DataFrame:
     held = values.groupBy("hash", "owner", "repository").agg(F.min("kind").alias("kind"))
     by_owner = held.groupBy("hash", "owner").agg(F.count("*").alias("repositories"), F.min("kind").alias("kind"))
     spread = by_owner.groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"), F.min("kind").alias("first_kind"))
-    verdict = F.when(F.col("owners") > LIVE_OWNERS, "example").when(F.col("random"), "live").otherwise("weak")
+    verdict = F.when(F.col("owners") > LIVE_OWNERS, "example").when(F.col("credible"), "live").otherwise("weak")
     judged = values.join(spread, "hash").withColumn("verdict", verdict)
     reported = judged.where((F.col("kind") != BARE) | ((F.col("first_kind") != BARE) & (F.col("verdict") == "live")))
     return reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "from", "verdict", "repositories", "owners"))).alias("secrets"))
