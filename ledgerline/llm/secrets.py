@@ -5,7 +5,8 @@ ids, long hexadecimal strings, and other long mixed strings.  Whether one is
 real cannot be told from its looks, but from its spread: documentation examples
 are copied into the repositories of many owners, while a live credential stays
 with its own.  So the hashes of all values are counted over the whole corpus
-by distinct repositories and owners.
+by distinct repositories and owners.  Owners alone decide: a live credential may
+stand in many repositories of its one owner.
 
 A value that at most ``LIVE_OWNERS`` owners hold is ``live``, unless a word in
 it marks a placeholder or it has neither a telling name or prefix nor a random
