@@ -86,13 +86,14 @@ def held_out(doc_id: Column) -> Column:
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of up to ``MAX_LABELLED`` labelled documents that are not held out.
 
-    A document labelled more than once is toxic if any label says so.  Only
-    the labels travel; texts without one are dropped where they are read.
+    A document labelled more than once is toxic if any label says so; of rows
+    that share a ``doc_id``, one is taken.  Texts without a label are dropped
+    where they are read.
     """
     learnt = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = learnt.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    return saved(rows, "toxicity-labelled")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return saved(rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).select("text", "toxic"), "toxicity-labelled")
 
 
 def fit(labelled: DataFrame) -> Model:
