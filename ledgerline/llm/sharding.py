@@ -12,7 +12,7 @@ apart.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import saved
 from ledgerline.session import table_path
 
-ROUNDS = 6
 #: Rows that one task numbers, about.
 NUMBERED_ROWS = 100_000
 #: Share of a shard from which the rows of a group move one by one.
@@ -37,15 +36,19 @@ def _draw(*seed: Column | int) -> Column:
     return F.pmod(F.xxhash64(*(F.lit(s) if isinstance(s, int) else s for s in seed)), F.lit(1 << 30)) / (1 << 30)
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
+def propagate(linked: DataFrame, quotas: list[int]) -> DataFrame:
     """Move the rows of ``linked`` (row, link, unit, shard) towards the rows of the same ``link``, within ``quotas``.
 
     Rows of the same ``unit`` are admitted together.  Quotas may be passed by
     a few rows, as places are drawn.
+
+    Rounds go on until no row asks to move.  They end: a round that turns rows
+    away closes a shard for good, and once all are admitted, each group has
+    gathered in its shard within a few rounds.
     """
     shards = range(len(quotas))
     closed = [False] * len(quotas)  # shards that had to turn rows away
-    for turn in range(rounds):
+    for turn in count():
         votes = linked.groupBy("link", "shard").agg(F.struct(F.count("*"), F.xxhash64("link", "shard")).alias("votes"))
         choices = votes.groupBy("link").agg(
             F.max_by("shard", "votes").alias("first"), F.max_by("shard", F.when(~_entry(closed, F.col("shard")), F.col("votes"))).alias("second")
@@ -57,13 +60,12 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
         counts = asking.groupBy("shard", "liked").count().collect()
         wanted = [sum(r["count"] for r in counts if r["liked"] == s != r["shard"]) for s in shards]
         if not any(wanted):
-            break
+            return linked
         room = [max(0, quotas[s] - sum(r["count"] for r in counts if r["shard"] == r["liked"] == s)) for s in shards]
         share = [min(1.0, room[s] / max(wanted[s], 1)) for s in shards]
         closed = [closed[s] or share[s] < 1 for s in shards]
         admitted = _draw(F.col("unit"), turn) < _entry(share, F.col("liked"))
         linked = asking.select("row", "link", "unit", F.when(admitted, F.col("liked")).otherwise(F.col("shard")).alias("shard"))
-    return linked
 
 
 def even_shards(rows: DataFrame, n_shards: int) -> DataFrame:

@@ -43,6 +43,12 @@ def test_a_group_larger_than_a_shard_fills_few(spark):
     assert sum(n for _, n in parted[0].most_common(4)) > 3800
 
 
+def test_a_large_group_gathers_in_few_of_many_shards(spark):
+    links = [0] * 3200 + list(range(1, 6401))
+    parted = shards_of(spark, links, 24)
+    assert len(parted[0]) <= 16
+
+
 @pytest.mark.parametrize("links", [[], [1], [1, 1], [None] * 9, [3] * 17])
 def test_few_rows(spark, links):
     shards_of(spark, links, 4)
