@@ -90,6 +90,24 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     assert sorted(map(tuple, sink.rows(spark).drop("batch").collect())) == [("a", 1), ("b", 2)]
 
 
+def test_interrupted_commits_and_snapshots_are_repeated(spark, scratch):
+    sink = BatchLog(f"{scratch}/log", "k string, n bigint")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    sink.write(rows, 0)
+    # what a crash leaves behind: data without a commit, and a commit or snapshot that was being written
+    rows.write.parquet(f"{scratch}/log/data/batch=1/attempt=crashed")
+    for unfinished in ("data_commits/batch=1/attempt=crashed", "snapshots_commits/upto=0/attempt=crashed"):
+        os.makedirs(f"{scratch}/log/{unfinished}/_temporary/0")
+    rows.limit(1).write.parquet(f"{scratch}/log/snapshots/upto=0/attempt=crashed")
+    assert not sink.committed(spark, 1)
+    assert sorted(map(tuple, sink.latest(spark, ["k"]).collect())) == [("a", 1), ("b", 2)]
+    sink.write(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    want = [("a", 5), ("b", 2)]
+    assert sorted(map(tuple, sink.latest(spark, ["k"]).collect())) == want
+    assert sink.compact(spark, ["k"]) == 1 == sink.compact(spark, ["k"])
+    assert sorted(map(tuple, sink.latest(spark, ["k"]).collect())) == want
+
+
 def test_preference_stream_matches_batch_with_zeros(spark, sf001, scratch):
     src = f"{sf001}/vote_records.parquet"
     order = '"timestamp", "partition", "offset"'
