@@ -33,7 +33,7 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-def _as_text(values: pa.Array) -> pa.Array:
+def as_text(values: pa.Array) -> pa.Array:
     """Binary values as text; null where they are not UTF-8."""
     try:
         return values.cast(pa.string())
@@ -41,7 +41,7 @@ def _as_text(values: pa.Array) -> pa.Array:
         if len(values) == 1:
             return pa.nulls(1, pa.string())
         half = len(values) // 2
-        return pa.concat_arrays([_as_text(values[:half]), _as_text(values[half:])])
+        return pa.concat_arrays([as_text(values[:half]), as_text(values[half:])])
 
 
 class Cursors:
@@ -112,7 +112,7 @@ class Cursors:
         offsets = np.append(0, np.cumsum(size)).astype(np.int32)
         values = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
         if kind == "string":
-            values = _as_text(values)
+            values = as_text(values)
             good = values.is_valid()
             if values.null_count:
                 self.reason[rows[~good.to_numpy(zero_copy_only=False)]] = MALFORMED
@@ -205,7 +205,7 @@ def _fits(kind: str, column: pa.DataType) -> bool:
     }.get(kind, False)
 
 
-def _written(kind: str, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def written(kind: str, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Avro bytes of values without nulls, one after another, and how many each has."""
     n = len(values)
     if kind in ("int", "long"):
@@ -218,10 +218,10 @@ def _written(kind: str, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return numbers.view(np.uint8), np.full(n, size)
     data, offsets = _flat(values.cast(pa.binary()))
     sizes = np.diff(offsets)
-    return _joined([_varints(sizes), (data[offsets[0] : offsets[-1]], sizes)], n)
+    return joined([_varints(sizes), (data[offsets[0] : offsets[-1]], sizes)], n)
 
 
-def _joined(parts: list[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray]:
+def joined(parts: list[tuple[np.ndarray, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of each row's parts behind one another."""
     total = sum((sizes for _, sizes in parts), np.zeros(n, np.int64))
     out = np.empty(int(total.sum()), np.uint8)
@@ -265,11 +265,11 @@ def encode_records(rows: pa.StructArray, schema: AvroRecord, header: bytes = b""
             null_branch = field.branches.index("null") if field.nullable else 0
             parts.append(_varints(np.where(there, field.branches.index(kind) if kind else 0, null_branch).astype(np.int64)))
         if kind is not None:
-            data, own = _written(kind, column.filter(pa.array(there)))
+            data, own = written(kind, column.filter(pa.array(there)))
             sizes = np.zeros(n, np.int64)
             sizes[there] = own
             parts.append((data, sizes))
-    data, sizes = _joined(parts, n)
+    data, sizes = joined(parts, n)
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
     bodies = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pc.if_else(pa.array(good), bodies, pa.scalar(None, pa.binary()))

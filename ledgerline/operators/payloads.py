@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import avro_batch
 from ledgerline.functions.avro import AvroRecord
+from ledgerline.functions.avro_resolution import Resolution
 from ledgerline.functions.avro_sql import with_body
 
 
@@ -124,6 +126,54 @@ def with_decoded(
     )
 
 
+def upgraded(
+    topic: Column | str, value: Column | str, writers: dict[int, AvroRecord], targets: dict[str, tuple[int, AvroRecord]]
+) -> Column:
+    """Framed payloads rewritten under their topic's target schema: ``struct<value, reason>``.
+
+    ``targets`` gives a topic's target as schema id and schema.  A payload
+    already under it keeps its bytes, and a null payload stays null.
+    ``reason`` is null unless the payload is rejected: it cannot be decoded
+    (see ``with_decoded``), lacks a field without a default
+    (``missing_field``), holds a value that does not fit
+    (``incompatible_type``), or its topic has no target (``no_target``).
+    """
+    resolutions = {
+        (writer, topic): Resolution(schema, target) for writer, schema in writers.items() for topic, (_, target) in targets.items()
+    }
+
+    def run(topics: pa.Array, values: pa.Array) -> pa.Array:
+        cursors = avro_batch.Cursors(values)
+        ids = avro_batch.read_headers(cursors)
+        result, rejected = values, np.full(len(values), None, object)
+        names = topics.dictionary_encode()
+        codes = names.indices.fill_null(-1).to_numpy()
+        readable = cursors.readable()
+        for code, schema_id in np.unique(np.stack([codes[readable], ids[readable]], 1), axis=0).tolist():
+            rows = readable[(codes[readable] == code) & (ids[readable] == schema_id)]
+            target = targets.get(names.dictionary[code].as_py()) if code >= 0 else None
+            if schema_id not in writers:
+                cursors.reason[rows] = avro_batch.UNKNOWN_SCHEMA
+            elif target is None:
+                rejected[rows] = "no_target"
+            elif schema_id == target[0]:
+                avro_batch.read_record(cursors, rows, writers[schema_id])
+            else:
+                header = b"\x00" + target[0].to_bytes(4, "big", signed=True)
+                bodies, misfits = resolutions[schema_id, names.dictionary[code].as_py()].rewritten(cursors, rows, header)
+                for reason, own in misfits.items():
+                    rejected[own] = reason
+                own = np.zeros(len(values), bool)
+                own[rows] = True
+                result = pc.if_else(pa.array(own), bodies, result)
+        failed = (cursors.reason != 0) & (cursors.reason != avro_batch.TOMBSTONE)
+        rejected[failed] = np.array(avro_batch.REASONS, object)[cursors.reason[failed]]
+        reasons = pa.array(rejected, pa.string())
+        return pa.StructArray.from_arrays([pc.if_else(reasons.is_null(), result, pa.scalar(None, pa.binary())), reasons], ["value", "reason"])
+
+    return F.arrow_udf(run, "struct<value: binary, reason: string>").asNondeterministic()(topic, value)
+
+
 def encoded(record: Column, schema: AvroRecord, schema_id: int | None = None) -> Column:
     """Encode a struct column as Avro bodies under ``schema``.
 

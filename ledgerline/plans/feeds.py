@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.binary import bytes_to_int, bytes_to_long, decimal_long, long_to_bytes
 from ledgerline.functions.text import control_trim, utf8, utf8_strict
 from ledgerline.functions.time import local_datetime, utc_date
-from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, with_decoded
+from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, upgraded, with_decoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.registry import Registry, load_registry, read_schema_table
@@ -88,15 +88,20 @@ def header_id() -> Column:
     return F.when(framed, bytes_to_int(F.substring("value", 2, 4)))
 
 
-def registry(spark: SparkSession, tables_dir: str) -> Registry:
-    """The schemas that the feed's payloads name in their headers, and the latest of the stats subjects.
+def registry(
+    spark: SparkSession, tables_dir: str, topics: tuple[str, ...] = FRAMED_TOPICS, subjects: tuple[str, ...] = (), key: bytes | None = None
+) -> Registry:
+    """The schemas that the payloads of some framed topics name in their headers, and the latest of ``subjects``.
 
-    The ids are found in one pass over the headers, summed up where they are
-    read.
+    The ids are found in one pass over the headers of these topics alone (of
+    the records with ``key``, if given), summed up where they are read.
+    Without topics nothing is read but the schema table.
     """
-    framed = read_dump(spark, table_path(tables_dir, FEED)).where(F.col("topic").isin(*FRAMED_TOPICS))
-    used = framed.select(header_id().alias("id")).distinct()
-    return load_registry(spark, table_path(tables_dir, SCHEMAS), used, (STATS_SUBJECT, RAW_STATS_SUBJECT))
+    used = None
+    if topics:
+        framed = read_dump(spark, table_path(tables_dir, FEED)).where(F.col("topic").isin(*topics))
+        used = (framed if key is None else framed.where(F.col("key") == F.lit(key))).select(header_id().alias("id")).distinct()
+    return load_registry(spark, table_path(tables_dir, SCHEMAS), used, subjects)
 
 
 def decode_framed(df: DataFrame, reg: Registry, fields=(), with_json=False) -> DataFrame:
@@ -152,7 +157,7 @@ def select_feed(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """One feed chosen by kind ('Span', 'Stats' or 'Alerts'), decoded to JSON records."""
     if kind not in KINDS:
         raise ValueError(f"unknown feed kind {kind!r}; expected one of {sorted(KINDS)}")
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (KINDS[kind],))
     dec = decode_framed(feed(spark, tables_dir, (KINDS[kind],)), reg, with_json=True).where(_ok())
     return dec.select(
         F.lit(kind).alias("kind"), "partition", "offset", utf8("key").alias("key"), F.col("d.record").alias("record")
@@ -170,7 +175,7 @@ def typed_stats(spark: SparkSession, tables_dir: str, reg: Registry | None = Non
     Columns: partition, offset, timestamp, key (UTF-8, untrimmed), tombstone,
     and the four stats fields (null for a tombstone).
     """
-    reg = reg or registry(spark, tables_dir)
+    reg = reg or registry(spark, tables_dir, (STATS,))
     dec = decode_framed(feed(spark, tables_dir, (STATS,), distinct), reg, fields=STATS_FIELDS)
     return dec.where(_ok() | (F.col("d.reason") == TOMBSTONE)).select(
         "partition",
@@ -191,7 +196,7 @@ def typed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bare stats bodies of the raw topic, keyed by 8-byte big-endian longs."""
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (), (RAW_STATS_SUBJECT,))
     dec = decode_raw(feed(spark, tables_dir, (STATS_RAW,)), reg, fields=STATS_FIELDS).where(_ok())
     return dec.select("partition", "offset", bytes_to_long("key").alias("key"), *_fields(STATS_FIELDS))
 
@@ -219,13 +224,42 @@ def _reasons(spark: SparkSession, tables_dir: str, reg: Registry) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: records whose non-null payload cannot be decoded, with the reason."""
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, subjects=(RAW_STATS_SUBJECT,))
     bad = _reasons(spark, tables_dir, reg).where(F.col("d.reason").isNotNull() & (F.col("d.reason") != TOMBSTONE))
     return bad.select(
         "topic", "partition", "offset", F.length("value").cast("int").alias("length"), F.col("d.reason").alias("reason")
     )
 
 
+def upgrade_feeds(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """Rewrite the framed topics under each topic's latest schema, into a new folder; the upgraded records.
+
+    Fields are matched by name, and those that a writer lacked take their
+    defaults.  Positions, times and keys stay as they are, as do tombstones and
+    records that are up to date, so upgrading the result changes nothing.
+    Records that cannot be decoded or lack a field without a default go to
+    ``outcome=rejected`` with the reason, beside ``outcome=upgraded``.
+    """
+    subjects = {topic: f"{topic}-value" for topic in FRAMED_TOPICS}
+    reg = registry(spark, tables_dir, subjects=tuple(subjects.values()))
+    found = {e.subject for e in reg.entries.values()}
+    targets = {topic: (reg.latest(s).id, reg.latest(s).schema) for topic, s in subjects.items() if s in found}
+    new = feed(spark, tables_dir, FRAMED_TOPICS).withColumn("new", upgraded("topic", "value", reg.writers(), targets))
+    rejected = F.col("new.reason").isNotNull()
+    result = new.select(
+        "topic", "partition", "offset", "timestamp", "key", F.when(rejected, F.col("value")).otherwise(F.col("new.value")).alias("value"),
+        "new.reason", F.when(rejected, "rejected").otherwise("upgraded").alias("outcome"),
+    )
+    write_table(result, output, partition_by=["outcome"])
+    written = spark.read.schema(result.schema).parquet(output)
+    return written.where("outcome = 'upgraded'").drop("reason", "outcome")
+
+
+def feed_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The framed topics under each topic's latest schema, so that readers meet one version only."""
+    return upgrade_feeds(spark, tables_dir, run_folder(spark, "feed_upgrade"))
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -239,7 +273,7 @@ def span_rows(dec: DataFrame) -> DataFrame:
 
 def span_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The span feed decoded into typed span rows with readable times."""
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (SPANS,))
     return span_rows(decode_framed(feed(spark, tables_dir, (SPANS,)), reg, fields=SPAN_FIELDS).where(_ok()))
 
 
@@ -256,7 +290,7 @@ def alert_rows(dec: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def decoded_alerts(spark: SparkSession, tables_dir: str, reg: Registry | None = None) -> DataFrame:
-    reg = reg or registry(spark, tables_dir)
+    reg = reg or registry(spark, tables_dir, (ALERTS,))
     return decode_framed(feed(spark, tables_dir, (ALERTS,)), reg, fields=ALERT_FIELDS, with_json=True)
 
 
@@ -333,7 +367,7 @@ def lookup_stats(spark: SparkSession, tables_dir: str, key: str = "4017") -> tup
     Matching records that do not decode are counted in the observation's
     metric ``rejects`` once the history is computed.
     """
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (STATS,), key=key.encode("utf-8"))
     obs = Observation("stats_lookup")
     df = feed(spark, tables_dir, (STATS,)).where(F.col("key") == F.lit(key.encode("utf-8")))
     dec = decode_framed(df, reg, fields=STATS_FIELDS).observe(
@@ -350,7 +384,7 @@ def stats_lookup(spark: SparkSession, tables_dir: str, key: str = "4017") -> Dat
 
 def republish_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded stats as bare bodies under the latest stats schema, long keys."""
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (STATS,), (STATS_SUBJECT,))
     target = reg.latest(STATS_SUBJECT).schema
     typed = typed_stats(spark, tables_dir, reg).where(~F.col("tombstone"))
     body = encoded(F.struct(*[f.name for f in STATS_FIELDS]), target)
@@ -372,7 +406,7 @@ def dual_feed(
     from the earliest record, read as a table; spans from ``start`` (offset
     per span partition, default 0).  They are shown side by side, not joined.
     """
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, (STATS, SPANS))
     out = output or run_folder(spark, "dual_feed")
     stats = decode_framed(feed(spark, tables_dir, (STATS,)), reg, with_json=True)
     stats = stats.where((_ok() | (F.col("d.reason") == TOMBSTONE)) & F.col("key").isNotNull())
@@ -444,7 +478,7 @@ def fan_out(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
     if done is not None:
         return done
     run = f"{output}/run={uuid.uuid4().hex}"
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, subjects=(RAW_STATS_SUBJECT,))
     routed_path = f"{run}/routed"
     write_table(route(spark, tables_dir, reg).drop("value"), routed_path, partition_by=["target"])
     routed = spark.read.parquet(routed_path)
