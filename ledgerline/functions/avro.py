@@ -2,9 +2,9 @@
 
 Supported schemas are records whose fields are primitives (null, boolean,
 int, long, float, double, string, bytes), optionally in a union with other
-primitives such as ``["null", "string"]``.  Field-level attributes such as a
-``logicalType`` beside the type are ignored, as Avro itself ignores them
-there.  Anything else is refused when the schema is parsed, before any row is
+primitives such as ``["null", "string"]``.  Bytes with the logical type
+``decimal`` are exact numbers; other logical types are ignored, so their values
+stay plain (a date is a number of days).  Anything else is refused when the schema is parsed, before any row is
 read.
 
 Ints and longs are zig-zag varints, floats and doubles little-endian IEEE
@@ -22,8 +22,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import struct
 from dataclasses import dataclass
+from decimal import Decimal
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "string", "bytes")
 
@@ -80,9 +82,23 @@ class AvroRecord:
         return None
 
 
+def decimal_digits(kind: str) -> tuple[int, int] | None:
+    """Precision and scale of a decimal type, written ``decimal(12,2)``; None for other types."""
+    found = re.fullmatch(r"decimal\((\d+),(\d+)\)", kind)
+    return (int(found[1]), int(found[2])) if found else None
+
+
+def _unscaled(value: Decimal) -> tuple[int, int]:
+    """A decimal number as a whole number and its count of decimal places."""
+    sign, digits, exponent = value.as_tuple()
+    return (-1) ** sign * int("".join(map(str, digits))), -exponent
+
+
 def _primitive(t) -> str:
     if isinstance(t, str) and t in PRIMITIVES:
         return t
+    if isinstance(t, dict) and (t.get("type"), t.get("logicalType")) == ("bytes", "decimal") and 0 < t.get("precision", 0) <= 38:
+        return f"decimal({t['precision']},{t.get('scale', 0)})"
     if isinstance(t, dict) and t.get("type") in PRIMITIVES and len(set(t) - {"type", "logicalType"}) == 0:
         return t["type"]
     raise SchemaError(f"unsupported field type {t!r}")
@@ -167,6 +183,9 @@ def _read(kind: str, buf: bytes, pos: int):
             raise DecodeError("malformed") from None
     if kind == "null":
         return None, pos
+    if decimal_digits(kind):
+        raw, pos = _read("bytes", buf, pos)
+        return Decimal(f"{int.from_bytes(raw, 'big', signed=True)}e-{decimal_digits(kind)[1]}"), pos
     raise DecodeError("malformed")
 
 
@@ -226,6 +245,9 @@ def _fits(kind: str, v) -> bool:
         return isinstance(v, str)
     if kind == "bytes":
         return isinstance(v, (bytes, bytearray))
+    if decimal_digits(kind) and isinstance(v, Decimal):
+        (precision, scale), (number, places) = decimal_digits(kind), _unscaled(v)
+        return places <= scale and abs(number) * 10 ** (scale - places) < 10**precision
     return False
 
 
@@ -245,6 +267,10 @@ def _write(kind: str, v, out: bytearray) -> None:
     elif kind == "bytes":
         _varint(len(v), out)
         out += bytes(v)
+    elif decimal_digits(kind):
+        number, places = _unscaled(v)
+        number *= 10 ** (decimal_digits(kind)[1] - places)
+        _write("bytes", number.to_bytes((number + (number < 0)).bit_length() // 8 + 1, "big", signed=True), out)
 
 
 def encode_body(record: dict, schema: AvroRecord) -> bytes:
@@ -287,4 +313,5 @@ def to_json(record: dict) -> str:
             return v.decode("latin-1")
         return v
 
-    return json.dumps({k: clean(v) for k, v in record.items()}, ensure_ascii=False)
+    values = (format(v, "f") if isinstance(v, Decimal) else json.dumps(clean(v), ensure_ascii=False) for v in record.values())
+    return "{" + ", ".join(f"{json.dumps(k, ensure_ascii=False)}: {v}" for k, v in zip(record, values)) + "}"

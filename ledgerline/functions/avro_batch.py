@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerline.functions.avro import INT_MAX, INT_MIN, AvroRecord
+from ledgerline.functions.avro import INT_MAX, INT_MIN, AvroRecord, decimal_digits
 
 REASONS = [None, "tombstone", "truncated", "bad_magic", "unknown_schema", "malformed", "trailing_bytes"]
 TOMBSTONE, TRUNCATED, BAD_MAGIC, UNKNOWN_SCHEMA, MALFORMED, TRAILING = range(1, len(REASONS))
@@ -44,6 +44,27 @@ def as_text(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_text(values[:half]), as_text(values[half:])])
 
 
+def _decimals(data: np.ndarray, offsets: np.ndarray, digits: tuple[int, int]) -> pa.Array:
+    """Decimal numbers from the big-endian bytes of their unscaled values, at most 16 each."""
+    sizes = np.diff(offsets)
+    negative = np.zeros(len(sizes), bool)
+    negative[sizes > 0] = data[offsets[:-1][sizes > 0]] >= 128
+    whole = np.where(negative[:, None], 255, 0).astype(np.uint8).repeat(16, 1)
+    for place in range(16):
+        there = sizes > place
+        whole[there, place] = data[offsets[1:][there] - 1 - place]
+    return pa.Array.from_buffers(pa.decimal128(*digits), len(sizes), [None, pa.py_buffer(whole.tobytes())])
+
+
+def _unscaled(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The big-endian bytes of unscaled values, as few as hold them, and how many each has."""
+    whole = np.frombuffer(numbers.buffers()[1], np.uint8)[16 * numbers.offset :][: 16 * len(numbers)].reshape(-1, 16)[:, ::-1]
+    sign = whole >= 128
+    spare = (whole[:, :-1] == np.where(sign[:, :1], 255, 0)) & (sign[:, 1:] == sign[:, :1])
+    unused = np.logical_and.accumulate(spare, 1).sum(1)
+    return whole[np.arange(16) >= unused[:, None]], 16 - unused
+
+
 class Cursors:
     """Payloads of a batch and how far each is read."""
 
@@ -110,6 +131,10 @@ class Cursors:
         found = self.data[_runs(self.at[rows], size)]
         self.at[rows] += size
         offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+        if decimal_digits(kind):
+            small = size <= 16
+            numbers = _decimals(found, offsets, decimal_digits(kind)).filter(pa.array(small))
+            return self.keep(rows, small, MALFORMED)[0], numbers
         values = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
         if kind == "string":
             values = as_text(values)
@@ -194,6 +219,8 @@ def _varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _fits(kind: str, column: pa.DataType) -> bool:
     """Whether values of a column can be written as an Avro type."""
     is_ = pa.types
+    if decimal_digits(kind):
+        return column == pa.decimal128(*decimal_digits(kind))
     return {
         "boolean": is_.is_boolean(column),
         "int": is_.is_integer(column),
@@ -216,6 +243,9 @@ def written(kind: str, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         size = 8 if kind == "double" else 4
         numbers = values.cast(pa.float64()).to_numpy().astype(f"<f{size}")
         return numbers.view(np.uint8), np.full(n, size)
+    if decimal_digits(kind):
+        data, sizes = _unscaled(values)
+        return joined([_varints(sizes), (data, sizes)], n)
     data, offsets = _flat(values.cast(pa.binary()))
     sizes = np.diff(offsets)
     return joined([_varints(sizes), (data[offsets[0] : offsets[-1]], sizes)], n)

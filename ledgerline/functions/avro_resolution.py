@@ -32,6 +32,13 @@ _ARROW = {
 MISSING_FIELD, INCOMPATIBLE = "missing_field", "incompatible_type"
 
 
+def _kind(values: pa.DataType) -> str:
+    """The Avro type of decoded values."""
+    if pa.types.is_decimal(values):
+        return f"decimal({values.precision},{values.scale})"
+    return next(kind for kind, own in _ARROW.items() if own == values)
+
+
 def _branch(kind: str, reader: AvroField) -> str | None:
     """The type of ``reader`` that takes a value of type ``kind``."""
     return next((b for b in PROMOTIONS.get(kind, (kind,)) if b in reader.branches), None)
@@ -73,7 +80,7 @@ class Resolution:
             known = self.writer.field(field.name)
             pairs = fields[field.name] if known else [(rows, pa.repeat(self.default(field), len(rows)))]
             for own, values in pairs:
-                kind = next(k for k, t in _ARROW.items() if t == values.type)
+                kind = _kind(values.type)
                 branch = self.branches[field.name, kind] if known else kind
                 if branch is None:
                     unfit.append(own)
@@ -86,7 +93,7 @@ class Resolution:
                     values = avro_batch.as_text(values)
                     unfit.append(own[values.is_null().to_numpy(zero_copy_only=False)])
                     values = values.fill_null("")
-                parts.append(part(own, *avro_batch.written(branch, pc.cast(values, _ARROW[branch], safe=False))))
+                parts.append(part(own, *avro_batch.written(branch, pc.cast(values, _ARROW.get(branch, values.type), safe=False))))
         data, sizes = avro_batch.joined(parts, n)
         ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
         bodies = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(data)])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import avro_batch
-from ledgerline.functions.avro import AvroRecord
+from ledgerline.functions.avro import AvroRecord, decimal_digits
 from ledgerline.functions.avro_resolution import Resolution
 from ledgerline.functions.avro_sql import with_body
 
@@ -53,6 +53,16 @@ _AVRO_TO_SPARK = {"int": "int", "long": "bigint", "double": "double", "float": "
 TOMBSTONE = "tombstone"
 
 
+def _arrow_type(spark_type: str) -> pa.DataType:
+    digits = decimal_digits(spark_type)
+    return pa.decimal128(*digits) if digits else _ARROW[spark_type]
+
+
+def _spark_type(kind: str) -> str:
+    """The column type of an Avro type's values; decimals have the same name in both."""
+    return _AVRO_TO_SPARK.get(kind, kind)
+
+
 def _json_column(name: str, spark_type: str) -> str:
     """The hidden column that carries a writer field of one type to the JSON step."""
     return f"_{spark_type}_{name}"
@@ -81,7 +91,7 @@ def with_decoded(
     if (writers is None) == (bare is None):
         raise ValueError("give exactly one of writers= or bare=")
     schemas = {None: bare} if writers is None else dict(writers)
-    carried = {(f.name, _AVRO_TO_SPARK[f.value_type]) for s in schemas.values() for f in s.fields} if with_json else set()
+    carried = {(f.name, _spark_type(f.value_type)) for s in schemas.values() for f in s.fields} if with_json else set()
     columns = [(f.name, f.name, f.spark_type) for f in fields]
     columns += [(_json_column(*c), *c) for c in sorted(carried)]
     defaults = {f.name: f.default for f in fields if f.default is not None}
@@ -99,13 +109,13 @@ def with_decoded(
                 continue
             read = avro_batch.read_record(cursors, own, schema)
             for out_name, name, spark_type in columns:
-                if name in read and (out_name == name or _AVRO_TO_SPARK[schema.field(name).value_type] == spark_type):
+                if name in read and (out_name == name or _spark_type(schema.field(name).value_type) == spark_type):
                     found[out_name] += read[name]
                 elif out_name == name and name in defaults:
-                    found[out_name].append((own, pa.repeat(pa.scalar(defaults[name], _ARROW[spark_type]), len(own))))
+                    found[out_name].append((own, pa.repeat(pa.scalar(defaults[name], _arrow_type(spark_type)), len(own))))
         good = cursors.reason == 0
         reasons = pa.array(avro_batch.REASONS, pa.string()).take(pa.array(cursors.reason))
-        arrays = [avro_batch.gathered(found[name], good, _ARROW[spark_type]) for name, _, spark_type in columns]
+        arrays = [avro_batch.gathered(found[name], good, _arrow_type(spark_type)) for name, _, spark_type in columns]
         schema_ids = pa.array(ids, mask=~good) if writers is not None else pa.nulls(len(ids), pa.int32())
         return pa.StructArray.from_arrays([reasons, schema_ids, *arrays], ["reason", "schema_id", *(c[0] for c in columns)])
 
@@ -117,7 +127,7 @@ def with_decoded(
     record = F.lit(None).cast("string")
     if with_json:
         for schema_id, schema in schemas.items():
-            own = F.struct(*(d[_json_column(f.name, _AVRO_TO_SPARK[f.value_type])].alias(f.name) for f in schema.fields))
+            own = F.struct(*(d[_json_column(f.name, _spark_type(f.value_type))].alias(f.name) for f in schema.fields))
             is_own = d["reason"].isNull() if schema_id is None else d["schema_id"] == schema_id
             record = F.when(is_own, F.to_json(own, {"ignoreNullFields": "false"})).otherwise(record)
     return staged.withColumn(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +71,26 @@ def load_registry(
         except SchemaError as e:
             raise SchemaError(f"schema {r.id} of {r.subject!r} is not supported: {e}") from None
     return Registry(entries)
+
+
+def register(spark: SparkSession, path: str, schemas: dict[str, str]) -> dict[str, int]:
+    """Add schemas by subject to the schema table in folder ``path``; each subject's schema id.
+
+    A schema that is the latest of its subject keeps its id.  Otherwise it
+    becomes the next version, under a new id.  One writer at a time.
+    """
+    columns = "id int, subject string, version int, schema_json string"
+    try:
+        known = spark.read.schema(columns).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = spark.createDataFrame([], columns)
+    latest = known.where(F.col("subject").isin(*schemas)).groupBy("subject").agg(F.max_by(F.struct("*"), "version").alias("s"))
+    old = {r.s.subject: r.s for r in latest.collect()}
+    free = (known.agg(F.max("id")).first()[0] or 0) + 1
+    new = [(subject, text) for subject, text in schemas.items() if subject not in old or old[subject].schema_json != text]
+    rows = [(free + i, subject, old[subject].version + 1 if subject in old else 1, text) for i, (subject, text) in enumerate(new)]
+    if rows:
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(path)
+    return {subject: entry.id for subject, entry in old.items()} | {subject: number for number, subject, *_ in rows}
