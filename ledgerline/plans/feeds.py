@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.binary import bytes_to_int, bytes_to_long, decimal_long, long_to_bytes
 from ledgerline.functions.text import control_trim, utf8, utf8_strict
-from ledgerline.functions.time import local_datetime, utc_date
+from ledgerline.functions.time import floor_time, local_datetime, utc_date
+from ledgerline.operators.ordered import time_bucket, with_previous, with_running
 from ledgerline.operators.payloads import TOMBSTONE, OutField, encoded, upgraded, with_decoded
+from ledgerline.plans.spans import SPAN_TABLE, baselines
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
+from ledgerline.sinks.topics import TopicTarget, append_records
 from ledgerline.sources.registry import Registry, load_registry, read_schema_table
 from ledgerline.sources.topics import delivered, from_position, read_dump, records
 
@@ -315,6 +318,26 @@ def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str, bucket_days: int = 30) -> DataFrame:
+    """Each endpoint's alerts of consecutive hours joined into episodes, to see how long trouble lasted.
+
+    An hour without an alert ends an episode.  Runs are found on one row for
+    each endpoint and hour, within stretches of ``bucket_days``, and joined
+    across their borders, so a history of any length is spread over many tasks.
+    """
+    alerts = decoded_alerts(spark, tables_dir).where(_ok() & F.col("key").isNotNull())
+    hours = alerts.groupBy(F.col("d.endpoint_id").alias("endpoint_id"), floor_time(F.timestamp_millis("d.timestamp"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.sum("d.zscoreAbove3").alias("zscoreAbove3"), F.sum("d.errors").alias("errors")
+    )
+    dealt = hours.withColumn("bucket", time_bucket("hour", bucket_days * 86400))
+    before = with_previous(dealt, ["endpoint_id"], ["hour"], "bucket", ["hour"])
+    follows = F.col("prev_exists") & (F.unix_seconds("hour") - F.unix_seconds("prev_hour") == 3600)
+    episodes = with_running(before.withColumn("begins", (~follows).cast("int")), ["endpoint_id"], ["hour"], "bucket", "begins", "episode")
+    return episodes.groupBy("endpoint_id", "episode").agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), *(F.sum(c).alias(c) for c in ("alerts", "zscoreAbove3", "errors"))
+    ).drop("episode")
+
+
 def schema_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per framed topic and writer schema id, with the schema's subject and version.
 
@@ -360,6 +383,44 @@ def stats_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_stats(typed_stats(spark, tables_dir, distinct=False))
 
 
+def refreshed_stats(baselines: DataFrame, published: DataFrame) -> DataFrame:
+    """The records that turn a ``published`` stats table (column ``key``) into the stats of ``baselines``.
+
+    Every endpoint with a usable duration is an update, changed or not; a
+    single duration deviates by 0.  Published keys of no such endpoint are
+    deleted.
+    """
+    updates = baselines.where("timed > 0").select(
+        F.col("endpoint_id").cast("string").alias("key"), "endpoint_id", F.col("mean_duration").alias("mean"),
+        F.coalesce("stddev_duration", F.lit(0.0)).alias("stddev"), F.lit(False).alias("deleted"),
+    )
+    gone = published.select("key").join(updates, "key", "left_anti").withColumn("deleted", F.lit(True))
+    return updates.unionByName(gone, allowMissingColumns=True)
+
+
+def refresh_stats(spark: SparkSession, tables_dir: str, output: str, topic: str | TopicTarget | None = None) -> DataFrame:
+    """Recompute all endpoint stats from the span table and publish them as the new stats table.
+
+    ``changes`` under ``output`` holds the records as rows, which are returned.
+    They are then appended to ``topic`` (by default ``output/topic``): updates
+    framed under the latest stats schema with this run's time, deletes with a
+    null value.  Publishing them again after a failure changes nothing.
+    """
+    changes = refreshed_stats(baselines(spark.read.parquet(table_path(tables_dir, SPAN_TABLE))), stats_latest(spark, tables_dir))
+    changes = write_and_read(spark, changes, f"{output}/changes")
+    entry = registry(spark, tables_dir, (), (STATS_SUBJECT,)).latest(STATS_SUBJECT)
+    value = encoded(F.struct("endpoint_id", "mean", "stddev", F.unix_millis(F.current_timestamp()).alias("create_timestamp")), entry.schema, entry.id)
+    updates = changes.where("not deleted").select(F.col("key").cast("binary").alias("key"), value.alias("value"))
+    deletes = changes.where("deleted").select(F.col("key").cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"))
+    append_records(updates.unionByName(deletes), topic or f"{output}/topic")
+    return changes
+
+
+def stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All endpoint stats recomputed from the span table and published, with deletes for endpoints that have none."""
+    return refresh_stats(spark, tables_dir, run_folder(spark, "stats_refresh"))
+
+
 def lookup_stats(spark: SparkSession, tables_dir: str, key: str = "4017") -> tuple[DataFrame, Observation]:
     """Decoded stats history of one key, and an observation counting its rejects.
 

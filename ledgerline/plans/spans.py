@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.time import epoch_millis, floor_time, utc_date
-from ledgerline.operators.payloads import with_encoded
+from ledgerline.operators.payloads import OutField, with_decoded, with_encoded
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.tables import write_and_read, write_table
 from ledgerline.sources.jdbc import read_parquet_ranges
-from ledgerline.sources.registry import load_registry
+from ledgerline.sources.registry import Registry, load_registry
 
 SPAN_TABLE = "span_facts"
 SCHEMAS = "schema_registry"
@@ -177,6 +177,23 @@ def publish_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/audit")
 
 
+def delivery_differences(source: DataFrame, records: DataFrame, reg: Registry) -> DataFrame:
+    """Exported spans that a topic lacks or holds too often, compared by the nine exported fields.
+
+    ``source`` is the span table and ``records`` the topic's distinct records
+    (column ``value``).  One row for each combination of fields whose numbers
+    differ, with ``expected`` (rows of the table) and ``delivered`` (records).
+    Both sides are counted together in one grouping, in which nulls are equal
+    and an endpoint of any size is summed up before it is shuffled.
+    """
+    table = coerce_spans(source).where("span_created_at is not null").select(*EXPORT_COLUMNS, F.lit(1).alias("expected"), F.lit(0).alias("delivered"))
+    fields = tuple(OutField(name, table.schema[name].dataType.simpleString()) for name in EXPORT_COLUMNS)
+    decoded = with_decoded(records, "value", "d", writers=reg.writers(), fields=fields).where("d.reason is null")
+    topic = decoded.select(*(F.col(f"d.{name}") for name in EXPORT_COLUMNS), F.lit(0).alias("expected"), F.lit(1).alias("delivered"))
+    counts = table.unionByName(topic).groupBy(*EXPORT_COLUMNS).agg(F.sum("expected").alias("expected"), F.sum("delivered").alias("delivered"))
+    return counts.where("expected != delivered").withColumn("span_created_at", F.timestamp_millis("span_created_at"))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
