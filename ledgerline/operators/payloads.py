@@ -119,7 +119,7 @@ def with_decoded(
         schema_ids = pa.array(ids, mask=~good) if writers is not None else pa.nulls(len(ids), pa.int32())
         return pa.StructArray.from_arrays([reasons, schema_ids, *arrays], ["reason", "schema_id", *(c[0] for c in columns)])
 
-    ddl = ", ".join(["reason: string", "schema_id: int", *(f"`{name}`: {spark_type}" for name, _, spark_type in columns)])
+    ddl = ", ".join(["reason: string", "schema_id: int", *("`" + name.replace("`", "``") + f"`: {spark_type}" for name, _, spark_type in columns)])
     # Marked nondeterministic so the optimizer never copies the decode step
     # into a filter pushed below a shuffle: each payload is decoded once.
     staged = df.withColumn(out, F.arrow_udf(run, f"struct<{ddl}>").asNondeterministic()(F.col(value)))
@@ -206,7 +206,8 @@ def with_encoded(
     (JVM-side, code-generated); others by the batch codec in an Arrow UDF.
     Either way a row whose values do not fit the schema gives null.
     """
-    encoded_df = with_body(df, {n: F.col(n) for n in names}, schema, out, schema_id)
+    columns = {n: F.col("`" + n.replace("`", "``") + "`") for n in names}
+    encoded_df = with_body(df, columns, schema, out, schema_id)
     if encoded_df is not None:
         return encoded_df
-    return df.withColumn(out, encoded(F.struct(*names), schema, schema_id))
+    return df.withColumn(out, encoded(F.struct(*columns.values()), schema, schema_id))
