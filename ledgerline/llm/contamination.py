@@ -220,9 +220,13 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and others) without those that hold ``WINDOW_WORDS`` consecutive words of an item.
 
     Items of fewer words are left out: so short a phrase also occurs by chance.
+    Each row is judged by its own text, whatever its ``doc_id``.  Null and empty
+    texts stay.
     """
-    found = benchmark_matches(docs, items, slop=0, whole_short=False).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    digest = F.md5(F.coalesce(docs["text"], F.lit("")))
+    texts = docs.select(digest.alias("doc_id"), "text")
+    found = benchmark_matches(texts, items, slop=0, whole_short=False).where("n_hit > 0").select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(found, digest == found["leak"], "left_anti")
 
 
 def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from ledgerline.llm.storage import saved
+from ledgerline.llm.storage import saved, unused
 from ledgerline.operators.graph import components
 from ledgerline.session import table_path
 
@@ -156,11 +156,12 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without near duplicates stay.  Of repeated rows one stays.
     Texts without words are near duplicates of one another.
     """
-    marked = saved(with_fingerprints(docs, out="_fingerprint").withColumn("_row", F.monotonically_increasing_id()), "near-duplicates")
-    slim = marked.select("doc_id", F.col("_fingerprint").alias("fingerprint"), "_row")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    firsts = slim.join(near_duplicate_groups(slim).drop("first_id"), "fingerprint").groupBy("group").agg(F.min_by("_row", place).alias("_row"))
-    return marked.join(firsts.select("_row"), "_row", "left_semi").select(docs.columns)
+    fingerprint, row = unused("fingerprint", docs), unused("row", docs)
+    marked = saved(with_fingerprints(docs, out=fingerprint).withColumn(row, F.monotonically_increasing_id()), "near-duplicates")
+    slim = marked.select("doc_id", F.col(fingerprint).alias("fingerprint"), F.col(row).alias("row"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = slim.join(near_duplicate_groups(slim).drop("first_id"), "fingerprint").groupBy("group").agg(F.min_by("row", place).alias(row))
+    return marked.join(firsts.select(row), row, "left_semi").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

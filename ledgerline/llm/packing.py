@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.llm.storage import saved
+from ledgerline.llm.storage import saved, unused
 from ledgerline.llm.tokens import WordwiseEncoder, vocabulary_file
 from ledgerline.session import table_path
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 20_000
+END_OF_TEXT = {"<|endoftext|>": 50256}
 
 #: Texts whose pieces are returned at a time; bounds a task's memory together with the longest text.
 ENCODE_ROWS = 256
@@ -42,11 +43,14 @@ def token_pieces(
     max_tokens: int = SEQUENCE_TOKENS,
     doc_id: str = "doc_id",
     text: str = "text",
+    special_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """Every document's tokens, closed by ``end_id``, in pieces of at most ``max_tokens``.
 
     ``vocabulary`` is the path of a vocabulary file, by default one in the
-    folder that ``TOKENIZER_DIR`` names on the executors.  Rows (doc_id,
+    folder that ``TOKENIZER_DIR`` names on the executors.  ``special_tokens``
+    gives strings such as ``<|endoftext|>`` within texts their own ids; by
+    default they are ordinary text, so that no text can end a document.  Rows (doc_id,
     piece, start, length, ids): ``ids`` holds little-endian unsigned 32-bit
     numbers.  A null text is an empty one, and has ``end_id``
     alone.  Repeated rows give repeated pieces.
@@ -55,7 +59,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(vocabulary or vocabulary_file())
+        encoder = WordwiseEncoder(vocabulary or vocabulary_file(), special_tokens)
         for whole in batches:
             for at in range(0, whole.num_rows, ENCODE_ROWS):
                 batch = whole.slice(at, ENCODE_ROWS)
@@ -120,7 +124,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     replaced.  The pieces of a sequence fill it from 0 without gaps.
     """
     pieces = saved(pieces.drop("sequence_id", "offset"), "packing")
-    number = F.monotonically_increasing_id()
+    number, group_column = F.monotonically_increasing_id(), unused("group", pieces)
     full = pieces.where(F.col("length") >= max_tokens)
     short = pieces.where(F.col("length") < max_tokens)
     groups = max(1, round(short.count() / GROUP_PIECES))
@@ -128,11 +132,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     def place(group: pa.Table) -> pa.Table:
         group = group.take(pc.sort_indices(group, [("length", "descending")]))
         sequence, offset = sum_of_squares(group["length"].to_numpy(), max_tokens)
-        sequence += group["_group"][0].as_py() << 32
-        return group.drop_columns("_group").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        sequence += group[group_column][0].as_py() << 32
+        return group.drop_columns(group_column).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    packed = short.withColumn("_group", F.pmod(number, F.lit(groups))).groupBy("_group").applyInArrow(place, schema)
+    packed = short.withColumn(group_column, F.pmod(number, F.lit(groups))).groupBy(group_column).applyInArrow(place, schema)
     # Sequences of one full piece are numbered downwards from -1.
     return packed.unionByName(full.withColumns({"sequence_id": -1 - number, "offset": F.lit(0).cast("long")}))
 
@@ -143,7 +147,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int =
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document stands in the packed sequences, with a checksum of its ids.
+
+    Ids are those that the vocabulary's own tokenizer gives, its end-of-text string within a text included.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    pieces = token_pieces(docs)
+    pieces = token_pieces(docs, special_tokens=END_OF_TEXT)
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

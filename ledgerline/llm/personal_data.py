@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text_spans import CONTEXT_CHARS, pattern_spans
+from ledgerline.llm.text_spans import CONTEXT_CHARS, pattern_spans, running, using
 from ledgerline.session import table_path
 
 #: Lowest score at which a kind without a fixed shape is reported.
@@ -34,9 +34,6 @@ MIN_SCORE = 0.5
 AGAINST = r"\b(?:example|sample|dummy|order|invoice|version|isbn|serial)\b"
 
 
-MATCHES = "array<struct<start:int,end:int,value:string,before:string,named:boolean>>"
-
-
 class Kind(NamedTuple):
     """One kind of personal data."""
 
@@ -161,13 +158,19 @@ KINDS = [
 def _named_onwards(matches: Column) -> Column:
     """``matches`` (start, end, value, before, named), also named where the one listed before is named and close by."""
 
-    def step(acc: Column, s: Column) -> Column:
-        last = F.get(acc, F.size(acc) - 1)
-        apart = F.greatest(s["start"] - last["end"], last["start"] - s["end"])
-        named = s["named"] | F.coalesce(last["named"] & (apart <= CONTEXT_CHARS), F.lit(False))
-        return F.concat(acc, F.array(s.withField("named", named)))
+    def apart(s: Column, i: Column) -> Column:
+        last = F.get(matches, i - 1)
+        return F.coalesce(F.greatest(s["start"] - last["end"], last["start"] - s["end"]) > CONTEXT_CHARS, F.lit(True))
+
+    def latest(condition: Callable[[Column, Column], Column]) -> Column:
+        """For each match, the number of the last one so far that meets a condition; 0 if none."""
+        return running(F.transform(matches, lambda s, i: F.when(condition(s, i), i + 1).otherwise(0)), F.greatest)
+
+    # A name holds until the next match that stands apart from the one before it.
+    def carried(named: Column, begins: Column) -> Column:
+        return F.transform(matches, lambda s, i: s.withField("named", F.get(named, i) >= F.get(begins, i)))
 
-    return F.aggregate(matches, F.array().cast(MATCHES), step)
+    return using(latest(lambda s, i: s["named"]), lambda named: using(latest(apart), lambda begins: carried(named, begins)))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal_data") -> DataFrame:
@@ -199,7 +202,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
                 F.lower(F.concat_ws("\n", s["before"], s["after"])).rlike(kind.words).alias("named"),
             ),
         )
-        matches = F.reverse(_named_onwards(F.reverse(_named_onwards(matches))))
+        matches = using(F.reverse(using(matches, _named_onwards)), lambda back: F.reverse(_named_onwards(back)))
         kept = F.transform(F.filter(matches, lambda s: kind.check(s["value"])), scored)
         return kept if kind.always else F.filter(kept, lambda s: s["score"] >= MIN_SCORE)
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import saved
-from ledgerline.llm.text_spans import pattern_spans
+from ledgerline.llm.text_spans import blocks, pattern_spans, running, using
 from ledgerline.session import table_path
 
 LIVE_OWNERS = 2
@@ -87,10 +87,37 @@ def judged_secrets(found: DataFrame) -> DataFrame:
     return reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "from", "verdict", "repositories", "owners"))).alias("secrets"))
 
 
+def masked_text(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of ``spans`` (from, end; by place); spans that overlap share one.
+
+    The text is cut by blocks of spans first, as a cut looks for its place from the beginning.
+    """
+
+    def block(places: Column) -> Column:
+        """The text from the end of the span before a block to the end of its last span, masked."""
+        start, end = F.get(places, F.lit(0))["upto"], F.get(places, F.size(places) - 1)["end"]
+
+        def piece(own: Column, s: Column) -> Column:
+            before = F.substring(own, s["upto"] - start + 1, s["from"] - s["upto"])
+            return F.when(s["from"] >= s["upto"], F.concat(before, F.lit(mask))).otherwise("")
+
+        return using(F.substring(text, start + 1, end - start), lambda own: F.array_join(F.transform(places, lambda s: piece(own, s)), ""))
+
+    def whole(ends: Column) -> Column:
+        places = F.transform(
+            spans, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("upto"), s["from"].alias("from"), F.get(ends, i).alias("end"))
+        )
+        rest = F.substring(text, F.get(ends, F.size(ends) - 1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(using(places, blocks), block), ""), rest)
+
+    return using(running(F.transform(spans, lambda s: s["end"]), F.greatest), whole)
+
+
 def without_secrets(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> DataFrame:
     """``docs`` (doc_id, text and others) with the values of live credentials replaced by ``mask``.
 
-    Every row and all other text stays.
+    Every row and all other text stays.  A null text stays null, and an
+    empty table gives an empty one.
     """
     named = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc"))
     marked = saved(named.withColumn("_candidates", _candidates(F.coalesce(F.col("_doc")["text"], F.lit("")))), "secrets")
@@ -101,14 +128,8 @@ def without_secrets(docs: DataFrame, owner: str = "source", mask: str = "[secret
     masked = judged_secrets(found.where(F.size("candidates") > 0)).select(F.col("row").alias("_row"), live.alias("_live"))
     text = F.col("_doc")["text"]
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["upto"] + 1, s["from"] - done["upto"])
-        further = F.struct(s["end"].alias("upto"), F.concat(done["text"], between, F.lit(mask)).alias("text"))
-        return F.when(s["from"] < done["upto"], done).otherwise(further)
-
-    start = F.struct(F.lit(0).alias("upto"), F.lit("").alias("text"))
     by_value = F.array_sort("_live", lambda a, b: F.when(a["from"] != b["from"], a["from"] - b["from"]).otherwise(b["end"] - a["end"]))
-    cut = F.aggregate(by_value, start, step, lambda done: F.concat(done["text"], F.substring(text, done["upto"] + 1, F.length(text))))
+    cut = using(by_value, lambda spans: masked_text(text, spans, mask))
     clean = F.when(F.size("_live") > 0, cut).otherwise(text)
     return marked.join(masked, "_row", "left").select(*((clean if c == "text" else F.col("_doc")[c]).alias(c) for c in docs.columns))
 

@@ -18,3 +18,11 @@ def saved(rows: DataFrame, job: str) -> DataFrame:
     path = run_folder(spark, job)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def unused(name: str, rows: DataFrame) -> str:
+    """``name``, behind as many underscores as it takes to differ from all columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -8,14 +8,47 @@ Positions count code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters of text kept on each side of a match as its context.
 CONTEXT_CHARS = 48
+#: Array elements that are worked through one after another; longer arrays are dealt into blocks.
+BLOCK = 128
+
+SPANS = "array<struct<start:int,end:int,value:string,part:string,before:string,after:string>>"
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def blocks(values: Column) -> Column:
+    """An array as an array of blocks."""
+    return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(BLOCK)), lambda at: F.slice(values, at + 1, BLOCK))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running results of ``combine`` (such as a sum or a maximum) over an array of numbers from 0 on.
 
-OPEN = "array<struct<start:int,end:int,value:string,part:string,before:string>>"
-SPANS = OPEN.replace("before:string", "before:string,after:string")
+    Blocks are summed up apart and then carried on, as a result that grows
+    number by number would be copied each time.
+    """
+
+    def last(numbers: Column) -> Column:
+        return F.coalesce(F.get(numbers, F.size(numbers) - 1), F.lit(0))
+
+    def scanned(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array().cast("array<int>"), lambda done, n: F.concat(done, F.array(combine(last(done), n))))
+
+    def carried(parts: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit(0)), scanned(F.transform(parts, last))), F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, before, lambda part, start: F.transform(part, lambda n: combine(start, n))))
+
+    return using(F.transform(using(values, blocks), scanned), carried)
 
 
 def pattern_spans(text: Column, pattern: str, needs: str, part: int = 0) -> Column:
@@ -33,24 +66,25 @@ def pattern_spans(text: Column, pattern: str, needs: str, part: int = 0) -> Colu
         hits = F.zip_with(hits, parts, lambda hit, own: F.struct(hit.alias("value"), own.alias("part")))
     else:
         hits = F.transform(hits, lambda hit: F.struct(hit.alias("value"), hit.alias("part")))
+    # There is one gap more than hits: the text behind the last one.
     rows = F.zip_with(hits, F.split(text, pattern, -1), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
 
-    def step(acc: Column, row: Column) -> Column:
-        gap, hit = row["gap"], row["hit"]
-        start = acc["pos"] + F.length(gap)
-        end = start + F.length(hit["value"])
-        span = F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            hit["value"].alias("value"),
-            hit["part"].alias("part"),
-            F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-        )
-        # The text after a match comes with the next row; the last row has no match.
-        closed = F.transform(acc["open"], lambda s: s.withField("after", F.substring(gap, 1, CONTEXT_CHARS)))
-        opened = F.when(hit.isNull(), F.array().cast(OPEN)).otherwise(F.array(span))
-        return F.struct(end.alias("pos"), F.concat(acc["spans"], closed).alias("spans"), opened.alias("open"))
-
-    zero = F.struct(F.lit(0).alias("pos"), F.array().cast(SPANS).alias("spans"), F.array().cast(OPEN).alias("open"))
-    spans = F.aggregate(rows, zero, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(needs), spans).when(text.isNotNull(), F.array().cast(SPANS))
+    def placed(rows: Column, ends: Column) -> Column:
+        def span(row: Column, i: Column) -> Column:
+            end, value = F.get(ends, i), row["hit"]["value"]
+            return F.struct(
+                (end - F.length(value)).alias("start"),
+                end.alias("end"),
+                value.alias("value"),
+                row["hit"]["part"].alias("part"),
+                F.substring(row["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+                F.substring(F.get(rows, i + 1)["gap"], 1, CONTEXT_CHARS).alias("after"),
+            )
+
+        return F.slice(F.transform(rows, span), F.lit(1), F.size(rows) - 1)
+
+    def spans(rows: Column) -> Column:
+        lengths = F.transform(rows, lambda row: F.length(row["gap"]) + F.coalesce(F.length(row["hit"]["value"]), F.lit(0)))
+        return using(running(lengths, lambda a, b: a + b), lambda ends: placed(rows, ends))
+
+    return F.when(text.rlike(needs), using(rows, spans)).when(text.isNotNull(), F.array().cast(SPANS))

@@ -34,6 +34,20 @@ def test_wordwise_ids_are_the_ids_of_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_special_tokens_can_have_their_ids():
+    whole = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    encoder = WordwiseEncoder(vocabulary_file(), P.END_OF_TEXT)
+    for text in ODD + ["<|endoftext|>", "a <|endoftext|> b", " <|endoftext|><|endoftext|>\n"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_texts_without_spaces_are_not_remembered():
+    encoder = WordwiseEncoder(vocabulary_file())
+    for i in range(300):
+        encoder.encode(f"x {'語' * 50}{i} word{i}")
+    assert max(map(len, encoder._words)) <= 32 and len(encoder._words) == 300
+
+
 def test_sum_of_squares_fills_sequences_without_overlap():
     rng = np.random.default_rng(1)
     lengths = np.sort(rng.integers(1, 1024, 5000))[::-1]

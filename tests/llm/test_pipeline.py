@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerline.llm.packing import SEQUENCE_TOKENS
 
@@ -56,3 +58,32 @@ def test_stages(spark, tmp_path):
 def test_run_returns_packed_pieces(spark, tmp_path):
     made_up_tables(spark, str(tmp_path))
     assert {"doc_id", "sequence_id", "offset", "ids"} <= set(corpus_pipeline.run(spark, str(tmp_path)).columns)
+
+
+def test_stages_keep_columns_of_any_name_and_judge_each_row(spark, tmp_path):
+    folder = str(tmp_path)
+    made_up_tables(spark, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("n_chars")
+    names = ["_row", "row", "_Fingerprint", "fingerprint", "toxicity", "_toxicity", "group", "_group", "leak", "secrets", "candidates"]
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.substring("text", 1, 20)))
+    # a leaking document shares its id with a clean one, another has none
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") == 302, 4).when(F.col("doc_id") != 5, F.col("doc_id")))
+    columns = docs.columns
+    docs.write.parquet(f"{folder}/0")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        kept = stage(spark, spark.read.parquet(f"{folder}/{i}"), folder)
+        assert kept.columns == columns
+        kept.write.parquet(f"{folder}/{i + 1}")
+    rows = spark.read.parquet(f"{folder}/4").collect()
+    assert sorted(r.doc_id for r in rows if r.doc_id is not None) == [i for i in range(306) if i % 6 and i not in (5, 300, 301, 302)]
+    for r in rows:
+        if r.text is not None and r.doc_id != 303:
+            assert all(r[name] == name + r.text[:20] for name in names)
+
+
+def test_no_documents(spark, tmp_path):
+    made_up_tables(spark, str(tmp_path))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
