@@ -1,17 +1,19 @@
 """Prepares ``documents`` for training: filters, repairs and packs them, stage by stage.
 
 Each stage takes what the one before it kept.  All but the last return the
-columns of ``documents``; the last returns packed token pieces.
+columns of ``documents``; the last returns packed token pieces.  A null text
+counts as an empty one, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import ledgerline
 from ledgerline.llm import contamination, near_duplicates, packing, secrets, toxicity
-from ledgerline.llm.storage import saved
+from ledgerline.llm.storage import saved, unused
 from ledgerline.session import table_path
 
 # Ship the package's code with each task, so executors need not have it installed.
@@ -22,7 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from ``labels`` does not take for toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.fit(toxicity.labelled_documents(docs, labels))
-    return toxicity.score(docs, model, out="_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    score = unused("toxicity", docs)
+    return toxicity.score(docs, model, out=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
