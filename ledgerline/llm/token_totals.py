@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer, kept up to date by signed changes.
 
-A change is a text with a sign: +1 for one that was inserted, -1 for one that
-was deleted; a revised text is both, its old form deleted and its new one
-inserted.  A batch of changes is summed up into one row for each source,
+A change is a text with a signed count: +1 for one that was inserted, -1 for one
+that was deleted; a revised text is both, its old form deleted and its new one
+inserted.  ``snapshot_changes`` finds them between two states of a corpus.  A batch of changes is summed up into one row for each source,
 language and tokenizer version, and committed under the batch's number.  The
 totals are the sums over all committed batches.  Committing a batch again has
 no effect, so a failed run can simply be repeated, and batches may come in any
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import saved
 from ledgerline.llm.tokens import WordwiseEncoder, vocabulary_file
 from ledgerline.session import run_folder, table_path
 from ledgerline.sinks.batch_log import BatchLog
@@ -45,6 +46,20 @@ def token_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFram
     )
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes (source, lang, text, sign) that lead from one snapshot to another, each with source, lang and text.
+
+    Texts are compared by digest within their source and language, as often as
+    they occur, so only texts that came, went or moved are counted anew.
+    """
+    columns = ["source", "lang", "text"]
+    both = old.select(*columns, F.lit(-1).alias("sign")).unionByName(new.select(*columns, F.lit(1).alias("sign")))
+    both = both.withColumn("digest", F.coalesce(F.sha2("text", 256), F.lit("")))
+    changed = saved(both.groupBy("source", "lang", "digest").agg(F.sum("sign").alias("sign")).where("sign != 0"), "token-changes")
+    texts = both.select("digest", "text").join(changed.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    return changed.join(texts, "digest").select(*columns, "sign")
+
+
 class TokenTotals:
     """Running totals under ``path``, a folder that all executors share."""
 
@@ -60,6 +75,16 @@ class TokenTotals:
         sums = self._log.rows(spark).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents != 0 or tokens != 0")
 
+    def by_source(self, spark: SparkSession, batch: int) -> DataFrame:
+        """(source, documents, tokens, documents_change, tokens_change): totals, and what one batch changed in them.
+
+        A source that lost all its documents stays, with zeros.
+        """
+        counts = ("documents", "tokens")
+        return self._log.rows(spark).groupBy("source").agg(
+            *(F.sum(c).alias(c) for c in counts), *(F.sum(F.when(F.col("batch") == batch, F.col(c)).otherwise(0)).alias(f"{c}_change") for c in counts)
+        )
+
 
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of all documents, as the first batch of a new rollup."""
