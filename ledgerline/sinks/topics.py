@@ -31,3 +31,10 @@ def append_records(rows: DataFrame, target: str | TopicTarget) -> None:
     """Append records to ``target``."""
     to = as_target(target)
     rows.write.mode("append").format(to.format).options(**to.options).save()
+
+
+def publish_records(rows: DataFrame, target: str | TopicTarget | None) -> DataFrame:
+    """``rows``, which are appended to ``target`` if there is one."""
+    if target is not None:
+        append_records(rows, target)
+    return rows

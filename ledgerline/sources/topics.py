@@ -72,6 +72,14 @@ def stream_dump(spark: SparkSession, path: str | DataFrame, max_files_per_trigge
     return _file_or_folder(reader, path)
 
 
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read any Parquet table (a file or a folder that grows) as a stream, with the columns that it has now."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _file_or_folder(reader, path)
+
+
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count each delivered record once, keeping its position and ``columns``
     (default: the whole envelope).

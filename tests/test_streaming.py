@@ -297,3 +297,11 @@ def test_queries_take_records_and_targets_of_any_format(spark, sf0001, scratch):
     want = votes.re_keyed(votes.valid_votes(votes.votes(spark, sf0001))).count()
     assert spark.read.json(f"{scratch}/topic").count() == want > 0
     assert votes.stream_to_topic(spark, sf0001, TopicTarget("parquet", {"path": f"{scratch}/again"})).count() == want
+    for i, publish in enumerate((words.table_to_topic, words.publish_rows)):
+        found = publish(spark, sf0001, topic=TopicTarget("json", {"path": f"{scratch}/published{i}"})).count()
+        assert spark.read.json(f"{scratch}/published{i}").count() == found > 0
+    spans = spark.read.parquet(f"{sf0001}/span_facts.parquet")
+    spans.write.parquet(f"{scratch}/spans")
+    sink = BatchLog(f"{scratch}/windows", J.WINDOWS)
+    _wait(J.span_error_windows_query(spark, spark.readStream.schema(spans.schema).parquet(f"{scratch}/spans"), sink, f"{scratch}/ck_w"))
+    assert_same(sink.latest(spark, ["endpoint_id", "window_start"]), sf0001, J.SPAN_ERROR_WINDOWS_SQL)
