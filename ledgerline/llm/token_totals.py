@@ -2,11 +2,11 @@
 
 A change is a text with a signed count: +1 for one that was inserted, -1 for one
 that was deleted; a revised text is both, its old form deleted and its new one
-inserted.  ``snapshot_changes`` finds them between two states of a corpus.  A batch of changes is summed up into one row for each source,
-language and tokenizer version, and committed under the batch's number.  The
-totals are the sums over all committed batches.  Committing a batch again has
-no effect, so a failed run can simply be repeated, and batches may come in any
-order.
+inserted.  ``TokenTotals.commit_snapshot`` finds them between two states of a
+corpus.  A batch of changes is summed up into one row for each source, language
+and tokenizer version, and committed under the batch's number.  The totals are
+the sums over all committed batches.  Committing a batch again has no effect,
+so a failed run can simply be repeated, and batches may come in any order.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.storage import saved
 from ledgerline.llm.tokens import WordwiseEncoder, vocabulary_file
@@ -26,26 +27,73 @@ from ledgerline.sinks.batch_log import BatchLog
 KEYS = ["source", "lang", "version"]
 
 
-def token_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(source, lang, version, documents, tokens) sums of ``changes`` (source, lang, text, sign).
+#: Most bits in the filter that finds texts which may have changed, as a power of two; 2^29 are 64 MB.
+MAX_FILTER_BITS = 29
 
-    ``version`` is the name of the vocabulary file.  Null texts have no tokens
-    but count as documents.  Null sources and languages are groups of their own.
-    """
-    version = os.path.basename(vocabulary or vocabulary_file())
+
+def _counted(rows: DataFrame, vocabulary: str | None) -> DataFrame:
+    """``rows`` with the number of tokens, ``tokens``, in place of ``text``."""
+    others = rows.drop("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordwiseEncoder(vocabulary or vocabulary_file())
         for batch in batches:
-            tokens = pa.array([len(encoder.encode(text)) // 4 for text in batch.column(3).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], tokens], ["source", "lang", "sign", "tokens"])
+            tokens = pa.array([len(encoder.encode(text)) // 4 for text in batch.column(batch.num_columns - 1).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], tokens], [*batch.schema.names[:-1], "tokens"])
+
+    return rows.select(*others.columns, "text").mapInArrow(count, StructType([*others.schema, StructField("tokens", LongType())]))
 
-    counted = changes.select("source", "lang", F.col("sign").cast("int"), "text").mapInArrow(count, "source string, lang string, sign int, tokens long")
+
+def _summed(counted: DataFrame, vocabulary: str | None) -> DataFrame:
+    """(source, lang, version, documents, tokens) sums of (source, lang, sign, tokens)."""
+    version = os.path.basename(vocabulary or vocabulary_file())
     return counted.withColumn("version", F.lit(version)).groupBy(*KEYS).agg(
         F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
     )
 
 
+def token_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(source, lang, version, documents, tokens) sums of ``changes`` (source, lang, text, sign).
+
+    ``version`` is the name of the vocabulary file.  Null texts have no tokens
+    but count as documents.  Null sources and languages are groups of their own.
+    """
+    return _summed(_counted(changes.select("source", "lang", F.col("sign").cast("int").alias("sign"), "text"), vocabulary), vocabulary)
+
+
+def _perhaps_in(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``digest`` is among ``digests``, and about one in eight of the others.
+
+    The digests are sent to all tasks as bits, eight for each, so the rows stay
+    where they are.  From 2^(``MAX_FILTER_BITS`` - 3) digests on, the bits grow
+    no further and more of the other rows are kept.
+    """
+    bits = min(MAX_FILTER_BITS, max(15, (8 * digests.count()).bit_length()))
+    place = F.pmod(F.xxhash64("digest"), F.lit(1 << bits)) + 1
+    filled = digests.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(filled), "bucket")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
+def snapshot_token_changes(old: DataFrame, new: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The changes (source, lang, sign, tokens) from one snapshot to another, each with source, lang and text.
+
+    Texts are compared by digest within their source and language, as often as
+    they occur.  Only texts that came, went or moved are counted anew, each
+    where it is read: no text is shuffled.  Null texts are the same as empty ones.
+    """
+    columns = ["source", "lang", F.coalesce("text", F.lit("")).alias("text")]
+    both = old.select(*columns, F.lit(-1).alias("sign")).unionByName(new.select(*columns, F.lit(1).alias("sign")))
+    both = both.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    changed = saved(both.groupBy("source", "lang", "digest").agg(F.sum("sign").alias("sign")).where("sign != 0"), "token-changes")
+    tokens = _counted(_perhaps_in(both.select("digest", "text"), changed.select("digest")), vocabulary).groupBy("digest").agg(F.max("tokens").alias("tokens"))
+    return changed.join(tokens, "digest").select("source", "lang", "sign", "tokens")
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The changes (source, lang, text, sign) that lead from one snapshot to another, each with source, lang and text.
 
@@ -70,6 +118,11 @@ class TokenTotals:
         """Add a numbered batch of changes (see ``token_changes``), unless it is committed already."""
         self._log.write(token_changes(changes, vocabulary), batch)
 
+    def commit_snapshot(self, batch: int, old: DataFrame, new: DataFrame, vocabulary: str | None = None) -> None:
+        """Add what changed between two snapshots as a numbered batch, unless it is committed already."""
+        if not self._log.committed(new.sparkSession, batch):
+            self._log.write(_summed(snapshot_token_changes(old, new, vocabulary), vocabulary), batch)
+
     def totals(self, spark: SparkSession) -> DataFrame:
         """(source, lang, version, documents, tokens); groups without any document left are dropped."""
         sums = self._log.rows(spark).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
