@@ -94,20 +94,6 @@ def snapshot_token_changes(old: DataFrame, new: DataFrame, vocabulary: str | Non
     return changed.join(tokens, "digest").select("source", "lang", "sign", "tokens")
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes (source, lang, text, sign) that lead from one snapshot to another, each with source, lang and text.
-
-    Texts are compared by digest within their source and language, as often as
-    they occur, so only texts that came, went or moved are counted anew.
-    """
-    columns = ["source", "lang", "text"]
-    both = old.select(*columns, F.lit(-1).alias("sign")).unionByName(new.select(*columns, F.lit(1).alias("sign")))
-    both = both.withColumn("digest", F.coalesce(F.sha2("text", 256), F.lit("")))
-    changed = saved(both.groupBy("source", "lang", "digest").agg(F.sum("sign").alias("sign")).where("sign != 0"), "token-changes")
-    texts = both.select("digest", "text").join(changed.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
-    return changed.join(texts, "digest").select(*columns, "sign")
-
-
 class TokenTotals:
     """Running totals under ``path``, a folder that all executors share."""
 
