@@ -56,3 +56,25 @@ def test_pages_cover_their_members_and_spare_comparisons():
         assert len(p.members) <= V.PAGE_VECTORS
         assert np.allclose(np.linalg.norm(points[p.members] - p.router, axis=1), p.from_router)
         assert p.from_router.max() == p.radius
+
+
+def test_queries_skip_regions_that_cannot_hold_a_result(spark, monkeypatch):
+    # invented vectors: tight clusters far apart
+    monkeypatch.setattr(V, "ROOT_SHARE", 2)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(10, 8))
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    points = np.floor(centres[np.arange(1000) % 10] + rng.normal(size=(1000, 8))).astype(int)
+    vectors = V.saved(spark.createDataFrame([(i, i, p) for i, p in enumerate(points.tolist())], "row long, vec_id long, vector array<long>"), "made-up-vectors")
+    queries, seen = vectors.where("row % 50 = 7"), []
+    visits = V.Tree.visits
+    monkeypatch.setattr(V.Tree, "visits", lambda *args, **named: seen.append(visits(*args, **named)) or seen[-1])
+    got = {(r.query_id, r["rank"], r.vec_id, r.score) for r in V.top_k(vectors, queries, 5).collect()}
+    products = points @ points.T
+    expected = set()
+    for q in range(7, 1000, 50):
+        best = sorted((-int(products[q, i]), i) for i in range(1000) if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert got == expected
+    home, others = (s.count() for s in seen)
+    assert home == 20 and others < 20 * 15 / 2  # of 15 other regions for each of 20 queries
