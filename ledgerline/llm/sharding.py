@@ -56,6 +56,8 @@ def propagate(linked: DataFrame, quotas: list[int]) -> DataFrame:
         # Where the best choice is closed, rows of closed shards stay and the others take the second.
         stays = _entry(closed, F.col("shard"))
         liked = F.when(~_entry(closed, F.col("first")), F.col("first")).when(stays, F.col("shard")).otherwise(F.coalesce("second", "shard"))
+        # Written first, so that Spark can split the rows of a very common link in the join.
+        choices = saved(choices, "sharding-choices")
         asking = saved(linked.join(choices, "link").select("row", "link", "unit", "shard", liked.alias("liked")), "sharding")
         counts = asking.groupBy("shard", "liked").count().collect()
         wanted = [sum(r["count"] for r in counts if r["liked"] == s != r["shard"]) for s in shards]
@@ -77,7 +79,7 @@ def even_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     start = F.floor(_draw(F.col("row"), -1) * n_shards).cast("int")
     n = rows.count()
     capacity = [n // n_shards + (s < n % n_shards) for s in range(n_shards)]
-    groups = rows.where("link is not null").groupBy("link").count().where("count > 1")
+    groups = saved(rows.where("link is not null").groupBy("link").count().where("count > 1"), "sharding-groups")
     unit = F.when(F.col("count") > LARGE_GROUP * n / n_shards, F.xxhash64("row")).otherwise(F.xxhash64("link"))
     linked = propagate(rows.join(groups, "link").select("row", "link", unit.alias("unit"), start.alias("shard")), capacity)
     moved = linked.select("row", "unit", F.col("shard").alias("moved"))
