@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.functions.avro import encode_body, frame, parse_schema
+from ledgerline.operators.payloads import with_encoded
 from ledgerline.plans import spans as S
 from tests.oracle import assert_same
 
@@ -100,3 +103,19 @@ def test_exports_take_rows_from_elsewhere(spark, sf0001, scratch):
     first = S.export_increment(spark, sf0001, f"{scratch}/state", source=rows.where("span_id < 200"))
     second = S.export_increment(spark, sf0001, f"{scratch}/state", source=rows)
     assert {r.span_id for r in first.collect()} | {r.span_id for r in second.collect()} == {r[0] for r in want}
+
+
+def test_rows_filtered_by_outcome_are_encoded_once(spark, sf0001):
+    records = S.export_outcomes(spark, S.spans(spark, sf0001), sf0001).where("outcome = 'published'")
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("unhex(") == 1
+
+
+def test_columns_of_other_types_are_converted_when_encoded(spark):
+    schema = parse_schema('{"type":"record","name":"A","fields":[{"name":"n","type":["null","int"]},{"name":"t","type":"string"}]}')
+    # made-up numbers, the last of which is no int
+    rows = [(5, "a"), (None, ""), (7, None), (2**40, "b")]
+    for kind in ("bigint", "decimal(20,0)", "string"):
+        df = spark.createDataFrame(rows, "n bigint, t string").withColumn("n", F.col("n").cast(kind))
+        got = [r.v and bytes(r.v) for r in with_encoded(df, ["n", "t"], schema, "v", 3).collect()]
+        assert got == [frame(3, encode_body({"n": n, "t": t}, schema)) for n, t in rows[:2]] + [None, None]
