keyword_count_asof: count words between keyword changes before matching them

Symptom: the query shuffled every word occurrence by word, read that shuffle twice, and shuffled the counts again to find the keyword's state at each line's time.
Evidence: over 0.03 GB, 235 MB of shuffle were written and 333 MB read, with 1503 JVM CPU seconds a GB; the largest task held 454 MB.
Fix: occurrences of a word in one hour with no change of that keyword between them are counted together, in one shuffle by word and hour. The counts are stored, and only they are matched with the keyword table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 745 s, shuffle 4.21 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 806 -> 579 MB; at 6 GB of input CPU 5537 -> 2969 s, shuffle 26.62 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.34 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 875 -> 575 MB; with hot keys, at 1 GB of input CPU 1033 -> 714 s, shuffle 4.21 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 806 -> 579 MB.

@@ -12,7 +12,7 @@ Two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordered import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous, with_running
@@ -56,6 +56,24 @@ def presence_steps(
     return ended.unionByName(lasting).where(F.col("value").isNotNull())
 
 
+def counted_between_changes(
+    records: DataFrame, changes: DataFrame, key: str, time: str, name: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """(``key``, ``time``, ``name``): the records counted, those of a key together as long as the key does not change.
+
+    Each count stands at the time of its first record, where the key has the
+    same value as at the times of the others, so ``join_asof`` matches them
+    alike.  Counts never span two stretches of ``bucket_seconds``, which keeps
+    a hot key spread over many tasks.
+    """
+    events = records.select(key, time, F.lit(False).alias("_changes")).unionByName(changes.select(key, time, F.lit(True).alias("_changes")))
+    # ordered by time alone, the running maximum takes in changes at a record's own time
+    so_far = Window.partitionBy(key, "_b").orderBy(time)
+    since = F.max(F.when(F.col("_changes"), F.col(time))).over(so_far)
+    asking = events.withColumn("_b", time_bucket(time, bucket_seconds)).withColumn("_since", since).where(~F.col("_changes"))
+    return asking.groupBy(key, "_b", "_since").agg(F.min(time).alias(time), F.count(F.lit(1)).alias(name)).select(key, time, name)
+
+
 def join_asof(
     records: DataFrame, changes: DataFrame, key: str, time: str, order: list[str], value: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:

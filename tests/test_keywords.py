@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.changelog import decoded_changes, latest_values, live_rows, merge_snapshot, snapshot, table_updates
-from ledgerline.operators.joins import join_asof
+from ledgerline.operators.joins import counted_between_changes, join_asof
 from ledgerline.plans import keywords as K
 from tests.oracle import assert_same
 
@@ -97,6 +97,23 @@ def test_a_hot_keyword_is_matched_across_time_buckets(spark):
         assert {r.id for r in got.collect()} == want and want
 
 
+def test_records_between_changes_count_together(spark):
+    # made-up history: two common words, of which one changes now and then, and rows without a word or a time
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(5)
+    at = lambda second: t0 + dt.timedelta(seconds=second)
+    said = [(rng.choice(["busy", "calm", "never"]), at(rng.randrange(7200))) for _ in range(3000)] + [("busy", at(600)), (None, at(5)), ("busy", None)]
+    changes = [("calm", 0, at(-9), 0, "1")] + [("busy", (7 * i) % 12, at(600 * i), 0, "1" if i % 3 else None) for i in range(12)] + [("busy", 50, None, 0, "1")]
+    records = spark.createDataFrame(said, "word string, timestamp timestamp")
+    table = spark.createDataFrame(changes, "word string, offset long, timestamp timestamp, partition int, value string")
+    counts = counted_between_changes(records, table, "word", "timestamp", "n")
+    assert {r.word: r["count"] for r in counts.groupBy("word").count().collect()} == {"busy": 13, "calm": 2, "never": 2, None: 1}
+    order = ["offset", "timestamp", "partition"]
+    each = join_asof(records, table, "word", "timestamp", order, "value").groupBy("word").agg(F.count("*").alias("n"))
+    together = join_asof(counts, table, "word", "timestamp", order, "value").groupBy("word").agg(F.sum("n").alias("n"))
+    assert set(map(tuple, together.collect())) == set(map(tuple, each.collect())) != set()
+
+
 def test_presence_intervals_merge_repeated_sets(spark):
     rows = [(0, "k", "1"), (1, "k", "1"), (2, "k", None), (3, "k", "2"), (4, "j", None)]
     got = [(r.key, r.start.second if r.start else None, r.end.second if r.end else None)
