@@ -123,18 +123,27 @@ def sequenced(valid: DataFrame, bucket_rows: int) -> DataFrame:
 def preference_changes(spark: SparkSession, tables_dir: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per user: valid votes, changes of choice, first and current choice.
 
-    A user's votes are split by time to find each one's predecessor, so no
-    task holds all votes of a busy user.
+    Each stretch of ``bucket_seconds`` of a user's votes is summed up first, so
+    no task holds all votes of a busy user.  Then the first choice of a stretch
+    is compared with the last one of the stretch before it.
     """
     valid = valid_votes(votes(spark, tables_dir)).withColumn("_bucket", time_bucket("timestamp", bucket_seconds))
-    s = with_previous(valid, ["user"], VOTE_ORDER, "_bucket", ["choice"])
-    changed = F.col("prev_exists") & (F.col("prev_choice") != F.col("choice"))
+    each = with_previous(valid, ["user", "_bucket"], VOTE_ORDER, None, ["choice"])
     order = F.struct(*VOTE_ORDER)
-    return s.groupBy("user").agg(
+    stretches = each.groupBy("user", "_bucket").agg(
         F.count(F.lit(1)).alias("votes"),
-        F.count_if(changed).alias("changes"),
-        F.min_by("choice", order).alias("first_choice"),
-        F.max_by("choice", order).alias("current_choice"),
+        F.count_if(F.col("prev_exists") & (F.col("prev_choice") != F.col("choice"))).alias("changes"),
+        F.min_by("choice", order).alias("first"),
+        F.max_by("choice", order).alias("last"),
+    )
+    s = with_previous(stretches, ["user"], ["_bucket"], None, ["last"])
+    changed = F.col("prev_exists") & (F.col("prev_last") != F.col("first"))
+    stretch = F.struct("_bucket")
+    return s.groupBy("user").agg(
+        F.sum("votes").alias("votes"),
+        (F.sum("changes") + F.count_if(changed)).alias("changes"),
+        F.min_by("first", stretch).alias("first_choice"),
+        F.max_by("last", stretch).alias("current_choice"),
     )
 
 

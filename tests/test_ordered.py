@@ -14,6 +14,7 @@ def test_previous_and_running_match_python(spark, rows, bucket_rows):
     data = [(k, i, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, pos bigint, v int").withColumn("_b", bucket_of("pos", bucket_rows))
     prev = {(r.k, r.pos): (r.prev_exists, r.prev_v) for r in with_previous(df, ["k"], ["pos"], "_b", ["v"]).collect()}
+    assert prev == {(r.k, r.pos): (r.prev_exists, r.prev_v) for r in with_previous(df, ["k"], ["pos"], None, ["v"]).collect()}
     run_sum = {(r.k, r.pos): r.s for r in with_running(df, ["k"], ["pos"], "_b", "v", "s").collect()}
     run_max = {(r.k, r.pos): r.m for r in with_running(df, ["k"], ["pos"], "_b", "v", "m", how="max", inclusive=False).collect()}
     seen: dict[str, list[int]] = {}

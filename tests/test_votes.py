@@ -66,6 +66,20 @@ def test_changes_and_trace_across_small_buckets(spark, sf001):
     assert_same(V.preference_count_trace(spark, sf001, bucket_rows=37), sf001, V.PREFERENCE_COUNT_TRACE_SQL)
 
 
+def test_changes_read_votes_once_and_split_busy_users_by_time(spark, tmp_path):
+    # made-up votes: a busy user over several hours, copies, a tie in time and values that are no votes
+    votes = [("busy", ["red", "blue", "Blue"][i % 3], 1200 * i) for i in range(12)] + [("calm", "red", 5), ("calm", "green", 5), ("", "blue", 9)]
+    rows = [(f"{user},{choice}".encode(), i, second) for i, (user, choice, second) in enumerate(votes)] + [(None, 90, 7), (b"busy", 91, 8)]
+    df = spark.createDataFrame(rows + rows[:5], "value binary, offset bigint, second int").selectExpr(
+        "cast(null as binary) key", "value", "'t' topic", "0 partition", "offset", "timestamp_seconds(second) timestamp", "0 timestampType"
+    )
+    df.write.parquet(str(tmp_path / "vote_records.parquet"))
+    found = V.preference_changes(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("busy", 12, 7, "red", "blue"), ("calm", 2, 1, "red", "green"), ("", 1, 0, "blue", "blue")}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
