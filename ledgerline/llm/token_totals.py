token_totals_refresh: count fewer texts again when snapshots are compared

Symptom: a refresh counted many unchanged texts again, and read both snapshots a second time even if all changes were in one of them.
Evidence: over 0.51 GB, the second count took 131 s of task time and gave 148,395 rows for 104,111 changes; the first count of the old snapshot took 148 s.
Fix: the filter that finds changed texts sets two bits for each instead of one, and looks for texts that went only in the old snapshot and for those that came only in the new one. A snapshot without any is not read again.
Effect: at 1 GB of input CPU 564 -> 960 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 21 -> 43 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 4158 -> 2848 s, shuffle 0.46 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 29.56 -> 29.56 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 114 -> 114 MB; with hot keys, at 1 GB of input CPU 405 -> 317 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -61,22 +61,27 @@ def token_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFram
     return _summed(_counted(changes.select("source", "lang", F.col("sign").cast("int").alias("sign"), "text"), vocabulary), vocabulary)
 
 
-def _perhaps_in(rows: DataFrame, digests: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``digest`` is among ``digests``, and about one in eight of the others.
+def _perhaps_in(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``rows`` whose (digest, sign) is in ``changed``, and at most about one in twenty of the others.
 
-    The digests are sent to all tasks as bits, eight for each, so the rows stay
-    where they are.  From 2^(``MAX_FILTER_BITS`` - 3) digests on, the bits grow
-    no further and more of the other rows are kept.
+    What changed is sent to all tasks as a bitmap of at least eight bits for
+    each digest, of which two are set, so the rows stay where they are.  From
+    2^(``MAX_FILTER_BITS`` - 3) digests on, the bitmap grows no further and
+    more of the other rows are kept.  Rows of a sign without changes are not read.
     """
-    bits = min(MAX_FILTER_BITS, max(15, (8 * digests.count()).bit_length()))
-    place = F.pmod(F.xxhash64("digest"), F.lit(1 << bits)) + 1
-    filled = digests.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    numbers = {r.sign: r["count"] for r in changed.groupBy("sign").count().collect()}
+    bits = min(MAX_FILTER_BITS, max(15, (8 * sum(numbers.values())).bit_length()))
+    place = F.pmod(F.xxhash64("digest", "sign"), F.lit(1 << bits)) + 1
+    # the second bit lies in the same part of the bitmap, so one join finds both
+    positions = [F.bitmap_bit_position(place), F.pmod(F.xxhash64("sign", "digest"), F.lit(1 << min(bits, 15)))]
+    filled = changed.select(F.bitmap_bucket_number(place).alias("bucket"), F.explode(F.array(*positions)).alias("position")).groupBy("bucket").agg(
+        F.bitmap_construct_agg("position").alias("bits")
     )
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(filled), "bucket")
-    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+    found = rows.where(F.col("sign").isin(*numbers)).withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(filled), "bucket")
+    for bit in positions:
+        byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        found = found.where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return found.select(*rows.columns)
 
 
 def snapshot_token_changes(old: DataFrame, new: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -84,13 +89,16 @@ def snapshot_token_changes(old: DataFrame, new: DataFrame, vocabulary: str | Non
 
     Texts are compared by digest within their source and language, as often as
     they occur.  Only texts that came, went or moved are counted anew, each
-    where it is read: no text is shuffled.  Null texts are the same as empty ones.
+    where it is read: no text is shuffled.  Those that came are looked for in
+    the new snapshot and those that went in the old one, so a snapshot without
+    any is read only once.  Null texts are the same as empty ones.
     """
     columns = ["source", "lang", F.coalesce("text", F.lit("")).alias("text")]
     both = old.select(*columns, F.lit(-1).alias("sign")).unionByName(new.select(*columns, F.lit(1).alias("sign")))
     both = both.withColumn("digest", F.unhex(F.sha2("text", 256)))
     changed = saved(both.groupBy("source", "lang", "digest").agg(F.sum("sign").alias("sign")).where("sign != 0"), "token-changes")
-    tokens = _counted(_perhaps_in(both.select("digest", "text"), changed.select("digest")), vocabulary).groupBy("digest").agg(F.max("tokens").alias("tokens"))
+    texts = _perhaps_in(both.select("digest", "sign", "text"), changed.select("digest", F.signum("sign").cast("int").alias("sign")))
+    tokens = _counted(texts.select("digest", "text"), vocabulary).groupBy("digest").agg(F.max("tokens").alias("tokens"))
     return changed.join(tokens, "digest").select("source", "lang", "sign", "tokens")
 
 
